@@ -99,45 +99,8 @@ def load_prepared(spark: SparkSession, data_dir: str, name: str = "features") ->
     return df.select(*ENRICHED_COLUMNS)
 
 
-_FLAG_SQL = " + ".join(
-    f"CAST(coalesce(lower({c}) IN ('1','true','yes','y','active'), false) AS BIGINT)"
-    for c in (
-        "savings_account",
-        "credit_card",
-        "personal_loan",
-        "investment_account",
-        "insurance_product",
-        "bill_payment_user",
-        "auto_savings_enabled",
-    )
-)
-
 PREPARE_DATASETS_SQL = with_inputs(
-    f"""
-SELECT c.customer_id,
-  f.n / f.months AS monthly_transaction_count,
-  CAST(f.amt AS DOUBLE) / f.n AS average_transaction_value,
-  CAST(f.amt AS DOUBLE) AS total_transaction_volume,
-  f.n / (f.ld - f.fd + 1) AS transaction_frequency,
-  f.n / f.days AS avg_daily_transactions,
-  f.wk / f.n AS weekend_transaction_ratio,
-  CAST(f.types AS BIGINT) AS feature_usage_diversity,
-  CAST((SELECT s FROM snap) - f.fd + 1 AS BIGINT) AS customer_tenure,
-  CAST({_FLAG_SQL} AS BIGINT) AS active_products,
-  c.app_logins_frequency
-FROM customers c LEFT JOIN f ON c.customer_id = f.customer_id
-""",
-    "clean",
-    "customers",
-    ctes="""
-snap AS (SELECT max(date) AS s FROM clean),
-f AS (
-  SELECT customer_id, count(*) AS n, sum(amount) AS amt, min(date) AS fd, max(date) AS ld,
-    count(DISTINCT date_trunc('month', date)) AS months, count(DISTINCT date) AS days,
-    count(*) FILTER (WHERE is_weekend) AS wk,
-    count(DISTINCT type) + max(CASE WHEN type IS NULL THEN 1 ELSE 0 END) AS types
-  FROM clean GROUP BY customer_id)
-""",
+    f"SELECT {', '.join(FEATURE_TABLE_COLUMNS)} FROM features", "features"
 )
 
 LOAD_PREPARED_SQL = PREPARE_DATASETS_SQL

@@ -61,13 +61,46 @@ enriched AS (
   FROM clean t JOIN customers c ON t.customer_id = c.customer_id
 )"""
 
-_CTES = {"clean": CLEAN_SQL, "customers": CUSTOMERS_SQL, "enriched": ENRICHED_SQL}
+_FLAGS = (
+    "savings_account",
+    "credit_card",
+    "personal_loan",
+    "investment_account",
+    "insurance_product",
+    "bill_payment_user",
+    "auto_savings_enabled",
+)
+_ACTIVE_PRODUCTS = " + ".join(
+    f"CAST(coalesce(lower(c.{f}) IN ('1','true','yes','y','active'), false) AS BIGINT)" for f in _FLAGS
+)
+
+FEATURES_SQL = f"""
+features AS (
+  SELECT c.* REPLACE (
+    f.n / f.months AS monthly_transaction_count,
+    CAST(f.amt AS DOUBLE) / f.n AS average_transaction_value,
+    CAST(f.amt AS DOUBLE) AS total_transaction_volume,
+    f.n / (f.ld - f.fd + 1) AS transaction_frequency,
+    f.n / f.days AS avg_daily_transactions,
+    f.wk / f.n AS weekend_transaction_ratio,
+    CAST(f.types AS BIGINT) AS feature_usage_diversity,
+    CAST((SELECT max(date) FROM clean) - f.fd + 1 AS BIGINT) AS customer_tenure,
+    CAST({_ACTIVE_PRODUCTS} AS BIGINT) AS active_products)
+  FROM customers c LEFT JOIN (
+    SELECT customer_id, count(*) AS n, sum(amount) AS amt, min(date) AS fd, max(date) AS ld,
+      count(DISTINCT date_trunc('month', date)) AS months, count(DISTINCT date) AS days,
+      count(*) FILTER (WHERE is_weekend) AS wk,
+      count(DISTINCT type) + max(CASE WHEN type IS NULL THEN 1 ELSE 0 END) AS types
+    FROM clean GROUP BY customer_id) f ON c.customer_id = f.customer_id
+)"""
+
+_CTES = {"clean": CLEAN_SQL, "customers": CUSTOMERS_SQL, "enriched": ENRICHED_SQL, "features": FEATURES_SQL}
 
 
 def with_inputs(body: str, *names: str, ctes: str = "") -> str:
     """Prefix ``body`` with the named input CTEs (and those they depend on), then ``ctes``."""
     needed = list(names)
-    if "enriched" in needed:
+    if "enriched" in needed or "features" in needed:
         needed = ["clean", "customers"] + [n for n in needed if n not in ("clean", "customers")]
     parts = [_CTES[n].strip() for n in dict.fromkeys(needed)]
     if ctes.strip():

@@ -49,3 +49,32 @@ def test_job_matches_sql(spark, sf01, name):
 def test_job_matches_sql_on_odd_rows(spark, odd, name):
     job, sql = CASES[name]
     assert_same(job(spark, odd), odd, sql)
+
+
+from ledgerlens.plans import quality, series  # noqa: E402
+
+MORE = {
+    "parse_numeric": (quality.parse_numeric, quality.PARSE_NUMERIC_SQL),
+    "null_audit": (quality.null_audit, quality.NULL_AUDIT_SQL),
+    "duplicate_count": (quality.duplicate_count, quality.DUPLICATE_COUNT_SQL),
+    "row_audit": (quality.row_audit, quality.ROW_AUDIT_SQL),
+    "correlation_matrix": (quality.correlation_matrix, quality.CORRELATION_MATRIX_SQL),
+    "high_correlations": (quality.high_correlations, quality.HIGH_CORRELATIONS_SQL),
+    "skewness_profile": (quality.skewness_profile, quality.SKEWNESS_PROFILE_SQL),
+    "deskew": (quality.deskew, quality.DESKEW_SQL),
+    "skewness_comparison": (quality.skewness_comparison, quality.SKEWNESS_COMPARISON_SQL),
+    "standardize": (quality.standardize, quality.STANDARDIZE_SQL),
+    "drop_degenerate": (quality.drop_degenerate, quality.DROP_DEGENERATE_SQL),
+    "export_model_table": (quality.export_model_table, quality.EXPORT_MODEL_TABLE_SQL),
+    "daily_series": (series.daily_series, series.DAILY_SERIES_SQL),
+    "weekly_subseries": (series.weekly_subseries, series.WEEKLY_SUBSERIES_SQL),
+    "decompose_additive": (series.decompose_additive, series.DECOMPOSE_ADDITIVE_SQL),
+    "decompose_multiplicative": (series.decompose_multiplicative, series.DECOMPOSE_MULTIPLICATIVE_SQL),
+}
+CASES.update(MORE)
+
+
+@pytest.mark.parametrize("name", sorted(MORE))
+def test_more_jobs_match_sql(spark, sf01, name):
+    job, sql = MORE[name]
+    assert_same(job(spark, sf01), sf01, sql)
