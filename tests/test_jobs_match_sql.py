@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerlens.plans import cashflow, dashboard, preparation
+from ledgerlens.plans import cashflow, dashboard, inference, preparation, quality, series
 
 from .compare import assert_same
 
@@ -51,8 +51,6 @@ def test_job_matches_sql_on_odd_rows(spark, odd, name):
     assert_same(job(spark, odd), odd, sql)
 
 
-from ledgerlens.plans import quality, series  # noqa: E402
-
 MORE = {
     "parse_numeric": (quality.parse_numeric, quality.PARSE_NUMERIC_SQL),
     "null_audit": (quality.null_audit, quality.NULL_AUDIT_SQL),
@@ -78,3 +76,17 @@ CASES.update(MORE)
 def test_more_jobs_match_sql(spark, sf01, name):
     job, sql = MORE[name]
     assert_same(job(spark, sf01), sf01, sql)
+
+
+TESTS_WITH_SQL = {
+    "group_summary": (inference.group_summary, inference.GROUP_SUMMARY_SQL),
+    "box_stats": (inference.box_stats, inference.BOX_STATS_SQL),
+    "regression_residuals": (inference.regression_residuals, inference.REGRESSION_RESIDUALS_SQL),
+}
+CASES.update(TESTS_WITH_SQL)
+
+
+@pytest.mark.parametrize("name", sorted(TESTS_WITH_SQL))
+def test_statistics_jobs_match_sql(spark, sf01, name):
+    job, sql = TESTS_WITH_SQL[name]
+    assert_same(job(spark, sf01), sf01, sql)
