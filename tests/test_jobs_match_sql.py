@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerlens.plans import cashflow, dashboard, inference, preparation, quality, series
+from ledgerlens.plans import cashflow, dashboard, forecasting, inference, preparation, quality, series
 
 from .compare import assert_same
 
@@ -90,3 +90,21 @@ CASES.update(TESTS_WITH_SQL)
 def test_statistics_jobs_match_sql(spark, sf01, name):
     job, sql = TESTS_WITH_SQL[name]
     assert_same(job(spark, sf01), sf01, sql)
+
+
+FORECASTS = {
+    "time_split": (forecasting.time_split, forecasting.TIME_SPLIT_SQL),
+    "forecast_naive": (forecasting.forecast_naive, forecasting.FORECAST_NAIVE_SQL),
+    "forecast_linear": (forecasting.forecast_linear, forecasting.FORECAST_LINEAR_SQL),
+    "forecast_backtest": (forecasting.forecast_backtest, forecasting.FORECAST_BACKTEST_SQL),
+    "forecast_accuracy": (forecasting.forecast_accuracy, forecasting.FORECAST_ACCURACY_SQL),
+    "refit_forecast": (forecasting.refit_forecast, forecasting.REFIT_FORECAST_SQL),
+    "forecast_model_selection": (forecasting.forecast_model_selection, forecasting.FORECAST_MODEL_SELECTION_SQL),
+}
+CASES.update(FORECASTS)
+
+
+@pytest.mark.parametrize("name", sorted(FORECASTS))
+def test_forecast_jobs_match_sql(spark, sf01, name):
+    job, sql = FORECASTS[name]
+    assert_same(job(spark, sf01), sf01, sql, rel=1e-6)
