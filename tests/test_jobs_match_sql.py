@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerlens.plans import cashflow, dashboard, forecasting, inference, preparation, quality, series
+from ledgerlens.plans import cashflow, dashboard, forecasting, inference, preparation, quality, series, streams
 
 from .compare import assert_same
 
@@ -108,3 +108,17 @@ CASES.update(FORECASTS)
 def test_forecast_jobs_match_sql(spark, sf01, name):
     job, sql = FORECASTS[name]
     assert_same(job(spark, sf01), sf01, sql, rel=1e-6)
+
+
+STREAMS = {
+    "stream_daily_cashflow": (streams.stream_daily_cashflow, streams.STREAM_DAILY_CASHFLOW_SQL),
+    "stream_segment_daily_series": (streams.stream_segment_daily_series, streams.STREAM_SEGMENT_DAILY_SERIES_SQL),
+    "stream_customer_features": (streams.stream_customer_features, streams.STREAM_CUSTOMER_FEATURES_SQL),
+}
+CASES.update(STREAMS)
+
+
+@pytest.mark.parametrize("name", sorted(STREAMS))
+def test_stream_jobs_match_sql(spark, sf01, name):
+    job, sql = STREAMS[name]
+    assert_same(job(spark, sf01), sf01, sql)
