@@ -1,0 +1,540 @@
+"""Per-series models fitted in parallel, one series per ``applyInPandas`` group.
+
+A group is one key's daily series (bounded by the calendar), so each task holds a few thousand
+numbers at most.  The fitters are compact NumPy implementations of the published methods:
+exponential smoothing with AICc selection (Hyndman et al.), seasonal ARIMA fitted by
+conditional least squares (Hannan-Rissanen) with a KPSS differencing test, an additive
+changepoint trend with Fourier seasonality (Taylor and Letham), MARS (Friedman 1991), gradient
+boosted stumps on calendar features for residual correction (Friedman 2001), and robust STL
+(Cleveland et al. 1990).  A series that is too short or fails to fit yields a status, never an
+exception that would fail the job.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+WEEK = 7
+
+
+# --------------------------------------------------------------------------- optimisation
+
+
+def nelder_mead(f: Callable[[np.ndarray], float], x0: np.ndarray, step: float = 0.5, iters: int = 400) -> np.ndarray:
+    """Minimise ``f`` by the Nelder-Mead simplex method (unconstrained)."""
+    n = x0.size
+    pts = [x0.astype(float)] + [x0 + step * np.eye(n)[i] for i in range(n)]
+    vals = [f(p) for p in pts]
+    for _ in range(iters):
+        order = np.argsort(vals)
+        pts = [pts[i] for i in order]
+        vals = [vals[i] for i in order]
+        if abs(vals[-1] - vals[0]) <= 1e-10 * (abs(vals[0]) + 1e-12):
+            break
+        centre = np.mean(pts[:-1], axis=0)
+        refl = centre + (centre - pts[-1])
+        fr = f(refl)
+        if fr < vals[0]:
+            exp = centre + 2 * (centre - pts[-1])
+            fe = f(exp)
+            pts[-1], vals[-1] = (exp, fe) if fe < fr else (refl, fr)
+        elif fr < vals[-2]:
+            pts[-1], vals[-1] = refl, fr
+        else:
+            con = centre + 0.5 * (pts[-1] - centre)
+            fc = f(con)
+            if fc < vals[-1]:
+                pts[-1], vals[-1] = con, fc
+            else:
+                pts = [pts[0]] + [pts[0] + 0.5 * (p - pts[0]) for p in pts[1:]]
+                vals = [vals[0]] + [f(p) for p in pts[1:]]
+    return pts[int(np.argmin(vals))]
+
+
+def _logistic(v: np.ndarray) -> np.ndarray:
+    return 1.0 / (1.0 + np.exp(-v))
+
+
+def aicc(sse: float, n: int, k: int) -> float:
+    if sse <= 0 or n - k - 1 <= 0:
+        return math.inf
+    return n * math.log(sse / n) + 2 * k + 2 * k * (k + 1) / (n - k - 1)
+
+
+# --------------------------------------------------------------------------- exponential smoothing
+
+
+def _ets_run(y: np.ndarray, alpha: float, beta: float | None, phi: float, gamma: float | None, m: int, init):
+    level, trend, season = init
+    season = list(season) if season is not None else None
+    fitted = np.empty(y.size)
+    for t in range(y.size):
+        s = season[t % m] if season is not None else 0.0
+        b = phi * trend if beta is not None else 0.0
+        pred = level + b + s
+        fitted[t] = pred
+        e = y[t] - pred
+        new_level = level + b + alpha * e
+        if beta is not None:
+            trend = phi * trend + beta * e
+        if season is not None:
+            season[t % m] = s + gamma * e
+        level = new_level
+    return fitted, (level, trend, season)
+
+
+def _ets_forecast(state, h: int, n: int, beta: float | None, phi: float, m: int) -> np.ndarray:
+    level, trend, season = state
+    out = np.empty(h)
+    damp = 0.0
+    for i in range(1, h + 1):
+        damp = damp + phi**i if beta is not None else 0.0
+        s = season[(n + i - 1) % m] if season is not None else 0.0
+        out[i - 1] = level + damp * trend + s
+    return out
+
+
+def fit_ets(y: np.ndarray, h: int, m: int = WEEK) -> tuple[np.ndarray, str]:
+    """Additive-error exponential smoothing; trend, damping and weekly season chosen by AICc."""
+    n = y.size
+    best = (math.inf, None, "")
+    for trend in ("N", "A", "Ad"):
+        for seasonal in ("N", "A"):
+            if seasonal == "A" and n < 3 * m:
+                continue
+            if trend != "N" and n < 8:
+                continue
+            mm = m if seasonal == "A" else 1
+            lvl0 = float(y[:mm].mean()) if seasonal == "A" else float(y[0])
+            tr0 = float((y[mm : 2 * mm].mean() - y[:mm].mean()) / mm) if trend != "N" and n >= 2 * mm else 0.0
+            season0 = (y[:m] - y[:m].mean()) if seasonal == "A" else None
+
+            def unpack(v):
+                a = _logistic(v[0])
+                b = _logistic(v[1]) * a if trend != "N" else None
+                ph = 0.8 + 0.18 * _logistic(v[2]) if trend == "Ad" else 1.0
+                g = _logistic(v[3]) * (1 - a) if seasonal == "A" else None
+                return a, b, ph, g
+
+            def sse(v):
+                a, b, ph, g = unpack(v)
+                fitted, _ = _ets_run(y, a, b, ph, g, m, (lvl0, tr0, season0))
+                r = y - fitted
+                return float(r @ r)
+
+            v = nelder_mead(sse, np.array([-1.0, -2.0, 0.0, -2.0]))
+            a, b, ph, g = unpack(v)
+            fitted, state = _ets_run(y, a, b, ph, g, m, (lvl0, tr0, season0))
+            k = 2 + (2 if trend != "N" else 0) + (1 if trend == "Ad" else 0) + ((m - 1 + 1) if seasonal == "A" else 0)
+            score = aicc(float(((y - fitted) ** 2).sum()), n, k)
+            if score < best[0]:
+                best = (score, _ets_forecast(state, h, n, b, ph, m), f"A,{trend},{seasonal}")
+    if best[1] is None:
+        return np.full(h, float(y[-1])), "A,N,N"
+    return best[1], best[2]
+
+
+# --------------------------------------------------------------------------- ARIMA
+
+
+def kpss_level(y: np.ndarray) -> float:
+    """KPSS statistic for level stationarity with Bartlett-weighted long-run variance."""
+    n = y.size
+    e = y - y.mean()
+    s = np.cumsum(e)
+    lags = int(math.floor(3 * math.sqrt(n) / 13))
+    lrv = float(e @ e) / n
+    for j in range(1, lags + 1):
+        w = 1 - j / (lags + 1)
+        lrv += 2 * w * float(e[j:] @ e[:-j]) / n
+    return float((s @ s) / (n * n * lrv)) if lrv > 0 else 0.0
+
+
+def _lag_matrix(x: np.ndarray, lags: Sequence[int], start: int) -> np.ndarray:
+    return np.column_stack([x[start - lag : x.size - lag] for lag in lags]) if lags else np.empty((x.size - start, 0))
+
+
+def fit_arima(y: np.ndarray, h: int, m: int = WEEK) -> tuple[np.ndarray, str]:
+    """Seasonal ARIMA(p,d,q)(P,0,Q)_m by conditional least squares, orders chosen by AICc."""
+    d = 1 if y.size > 20 and kpss_level(y) > 0.463 else 0
+    x = np.diff(y) if d else y.copy()
+    n = x.size
+    long_order = min(max(2 * m, 10), n // 3)
+    if n < 3 * long_order or n < 30:
+        return np.full(h, float(y[-1])), "too short"
+    mu = x.mean() if d == 0 else 0.0
+    xc = x - mu
+    lr = _lag_matrix(xc, list(range(1, long_order + 1)), long_order)
+    coef, *_ = np.linalg.lstsq(lr, xc[long_order:], rcond=None)
+    resid = np.zeros(n)
+    resid[long_order:] = xc[long_order:] - lr @ coef
+    best = (math.inf, None, "")
+    for p in range(0, 4):
+        for q in range(0, 3):
+            for sp in (0, 1):
+                for sq in (0, 1):
+                    ar_lags = list(range(1, p + 1)) + ([m] if sp else [])
+                    ma_lags = list(range(1, q + 1)) + ([m] if sq else [])
+                    start = long_order + max(ar_lags + ma_lags + [0])
+                    if n - start < 20:
+                        continue
+                    design = np.column_stack([_lag_matrix(xc, ar_lags, start), _lag_matrix(resid, ma_lags, start)])
+                    target = xc[start:]
+                    if design.shape[1]:
+                        beta, *_ = np.linalg.lstsq(design, target, rcond=None)
+                        err = target - design @ beta
+                    else:
+                        beta, err = np.empty(0), target
+                    k = design.shape[1] + 1 + (1 if d == 0 else 0)
+                    score = aicc(float(err @ err), target.size, k)
+                    if score < best[0]:
+                        best = (score, (ar_lags, ma_lags, beta), f"({p},{d},{q})({sp},0,{sq})[{m}]")
+    if best[1] is None:
+        return np.full(h, float(y[-1])), "too short"
+    ar_lags, ma_lags, beta = best[1]
+    hist = list(xc)
+    errs = list(resid)
+    for _ in range(h):
+        v = sum(beta[i] * hist[-lag] for i, lag in enumerate(ar_lags))
+        v += sum(beta[len(ar_lags) + i] * errs[-lag] for i, lag in enumerate(ma_lags))
+        hist.append(v)
+        errs.append(0.0)
+    path = np.array(hist[n:]) + mu
+    if d:
+        path = y[-1] + np.cumsum(path)
+    return path, best[2]
+
+
+# --------------------------------------------------------------------------- additive changepoint model
+
+
+def _fourier(t: np.ndarray, period: float, order: int) -> np.ndarray:
+    cols = []
+    for k in range(1, order + 1):
+        cols += [np.sin(2 * math.pi * k * t / period), np.cos(2 * math.pi * k * t / period)]
+    return np.column_stack(cols) if cols else np.empty((t.size, 0))
+
+
+def _additive_design(t: np.ndarray, changepoints: np.ndarray, span: float, yearly: bool) -> np.ndarray:
+    parts = [np.ones_like(t), t / span, np.maximum(0.0, t[:, None] - changepoints[None, :]) / span, _fourier(t, 7.0, 3)]
+    if yearly:
+        parts.append(_fourier(t, 365.25, 10))
+    return np.column_stack(parts)
+
+
+def fit_additive(y: np.ndarray, h: int, n_changepoints: int = 25, ridge: float = 10.0) -> tuple[np.ndarray, str]:
+    """Piecewise-linear trend with changepoints plus weekly (and yearly) Fourier terms.
+
+    Changepoints sit evenly in the first 80% of the history; their slope changes are shrunk by
+    a ridge penalty, the regularised least-squares counterpart of a Laplace prior.
+    """
+    n = y.size
+    if n < 14:
+        return np.full(h, float(y[-1])), "too short"
+    t = np.arange(n, dtype=float)
+    span = max(1.0, t[-1])
+    cps = np.linspace(0, 0.8 * t[-1], n_changepoints + 2)[1:-1]
+    yearly = n >= 2 * 365
+    x = _additive_design(t, cps, span, yearly)
+    scale = max(1e-12, float(np.abs(y).max()))
+    penalty = np.zeros(x.shape[1])
+    penalty[2 : 2 + cps.size] = ridge
+    penalty[2 + cps.size :] = 0.1
+    a = np.vstack([x, np.diag(np.sqrt(penalty))])
+    b = np.concatenate([y / scale, np.zeros(x.shape[1])])
+    coef, *_ = np.linalg.lstsq(a, b, rcond=None)
+    tf = np.arange(n, n + h, dtype=float)
+    return _additive_design(tf, cps, span, yearly) @ coef * scale, f"changepoints={n_changepoints}"
+
+
+# --------------------------------------------------------------------------- MARS
+
+
+def fit_mars(y: np.ndarray, h: int, max_terms: int = 11, n_knots: int = 30, penalty: float = 2.0) -> tuple[np.ndarray, str]:
+    """Adaptive hinge regression on time: forward selection of hinge pairs, then GCV pruning."""
+    n = y.size
+    if n < 10:
+        return np.full(h, float(y[-1])), "too short"
+    t = np.arange(n, dtype=float)
+    knots = np.unique(np.quantile(t, np.linspace(0.02, 0.98, n_knots)))
+    basis = [np.ones(n)]
+    names = [("const", 0.0)]
+    while len(basis) + 2 <= max_terms:
+        best = (math.inf, None)
+        current = np.column_stack(basis)
+        for c in knots:
+            cand = np.column_stack([current, np.maximum(0, t - c), np.maximum(0, c - t)])
+            coef, *_ = np.linalg.lstsq(cand, y, rcond=None)
+            r = y - cand @ coef
+            if float(r @ r) < best[0]:
+                best = (float(r @ r), c)
+        if best[1] is None:
+            break
+        c = best[1]
+        basis += [np.maximum(0, t - c), np.maximum(0, c - t)]
+        names += [("+", c), ("-", c)]
+
+    def gcv(cols: list[int]) -> tuple[float, np.ndarray]:
+        xm = np.column_stack([basis[i] for i in cols])
+        coef, *_ = np.linalg.lstsq(xm, y, rcond=None)
+        r = y - xm @ coef
+        m = len(cols)
+        eff = m + penalty * (m - 1) / 2
+        denom = (1 - eff / n) ** 2
+        return (float(r @ r) / n / denom if denom > 0 else math.inf), coef
+
+    cols = list(range(len(basis)))
+    best_cols, (best_score, best_coef) = cols[:], gcv(cols)
+    while len(cols) > 1:
+        trials = [(gcv([c for c in cols if c != drop])[0], drop) for drop in cols[1:]]
+        score, drop = min(trials)
+        cols = [c for c in cols if c != drop]
+        if score <= best_score:
+            best_cols, (best_score, best_coef) = cols[:], gcv(cols)
+    tf = np.arange(n, n + h, dtype=float)
+
+    def term(i: int, tt: np.ndarray) -> np.ndarray:
+        kind, c = names[i]
+        return np.ones_like(tt) if kind == "const" else (np.maximum(0, tt - c) if kind == "+" else np.maximum(0, c - tt))
+
+    xf = np.column_stack([term(i, tf) for i in best_cols])
+    return xf @ best_coef, f"terms={len(best_cols)}"
+
+
+# --------------------------------------------------------------------------- boosting
+
+
+def calendar_features(dates: pd.Series) -> np.ndarray:
+    d = pd.to_datetime(dates)
+    return np.column_stack([d.dt.dayofweek.to_numpy(), d.dt.day.to_numpy(), d.dt.month.to_numpy()]).astype(float)
+
+
+def boost_stumps(x: np.ndarray, r: np.ndarray, rounds: int = 300, rate: float = 0.015, min_leaf: int = 2):
+    """Gradient-boosted regression stumps on squared loss; returns a predictor."""
+    stumps = []
+    resid = r.astype(float).copy()
+    for _ in range(rounds):
+        best = (math.inf, None)
+        for j in range(x.shape[1]):
+            for c in np.unique(x[:, j])[:-1]:
+                left = x[:, j] <= c
+                nl, nr = int(left.sum()), int((~left).sum())
+                if nl < min_leaf or nr < min_leaf:
+                    continue
+                ml, mr = resid[left].mean(), resid[~left].mean()
+                sse = float(((resid[left] - ml) ** 2).sum() + ((resid[~left] - mr) ** 2).sum())
+                if sse < best[0]:
+                    best = (sse, (j, c, ml, mr))
+        if best[1] is None:
+            break
+        j, c, ml, mr = best[1]
+        stumps.append((j, c, rate * ml, rate * mr))
+        resid -= np.where(x[:, j] <= c, rate * ml, rate * mr)
+
+    def predict(xn: np.ndarray) -> np.ndarray:
+        out = np.zeros(xn.shape[0])
+        for j, c, vl, vr in stumps:
+            out += np.where(xn[:, j] <= c, vl, vr)
+        return out
+
+    return predict
+
+
+def in_sample(fitter: Callable, y: np.ndarray, window: int = 60) -> np.ndarray:
+    """One-step-ahead fitted values from refits on expanding windows (for residual boosting)."""
+    fitted = np.full(y.size, np.nan)
+    step = max(1, (y.size - window) // 40)
+    for end in range(window, y.size, step):
+        pred, _ = fitter(y[:end], step)
+        fitted[end : end + step] = pred[: min(step, y.size - end)]
+    return fitted
+
+
+# --------------------------------------------------------------------------- per-key driver
+
+FITTERS: dict[str, Callable[[np.ndarray, int], tuple[np.ndarray, str]]] = {
+    "ets": fit_ets,
+    "arima": fit_arima,
+    "additive": fit_additive,
+    "mars": fit_mars,
+}
+
+BOOSTED = {"arima_boosted": "arima", "additive_boosted": "additive"}
+
+
+def forecast_one(model: str, train: pd.DataFrame, future: pd.DataFrame) -> tuple[np.ndarray, str]:
+    y = train["y"].to_numpy(dtype=float)
+    h = len(future)
+    base = BOOSTED.get(model, model)
+    pred, spec = FITTERS[base](y, h)
+    if model in BOOSTED and y.size >= 90:
+        fitted = in_sample(FITTERS[base], y)
+        ok = ~np.isnan(fitted)
+        booster = boost_stumps(calendar_features(train["date"][ok]), (y - fitted)[ok])
+        pred = pred + booster(calendar_features(future["date"]))
+        spec += " + boosted stumps"
+    return pred, spec
+
+
+def backtest_models(split: DataFrame, keys: Sequence[str], models: Sequence[str]) -> DataFrame:
+    """Fit each model on each key's training dates and predict its test dates, in parallel."""
+    key_fields = [f for f in split.schema.fields if f.name in keys]
+    schema = T.StructType(
+        [
+            *key_fields,
+            T.StructField("model", T.StringType()),
+            T.StructField("date", T.DateType()),
+            T.StructField("actual", T.DoubleType()),
+            T.StructField("prediction", T.DoubleType()),
+            T.StructField("residual", T.DoubleType()),
+            T.StructField("spec", T.StringType()),
+            T.StructField("status", T.StringType()),
+        ]
+    )
+    names = list(models)
+
+    def per_key(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("date")
+        train = pdf[pdf["split"] == "train"]
+        test = pdf[pdf["split"] == "test"]
+        frames = []
+        for m in names:
+            status, spec = "ok", ""
+            pred = np.full(len(test), np.nan)
+            if len(test) == 0:
+                continue
+            if len(train) < 10:
+                status = "too short"
+            else:
+                try:
+                    pred, spec = forecast_one(m, train, test)
+                    if spec == "too short":
+                        status = "too short"
+                except (np.linalg.LinAlgError, ValueError, FloatingPointError) as exc:
+                    status, spec = "failed", type(exc).__name__
+            out = pd.DataFrame(
+                {
+                    **{k: test[k].to_numpy() for k in keys},
+                    "model": m,
+                    "date": test["date"].to_numpy(),
+                    "actual": test["y"].to_numpy(dtype=float),
+                    "prediction": pred,
+                }
+            )
+            out["residual"] = out["actual"] - out["prediction"]
+            out["spec"] = spec
+            out["status"] = status
+            frames.append(out)
+        if not frames:
+            return pd.DataFrame({f.name: pd.Series(dtype=object) for f in schema.fields})
+        return pd.concat(frames, ignore_index=True)
+
+    return split.select(*keys, "date", "y", "split").groupBy(*keys).applyInPandas(per_key, schema)
+
+
+# --------------------------------------------------------------------------- STL
+
+
+def _loess(y: np.ndarray, x: np.ndarray, xeval: np.ndarray, q: int, degree: int, rw: np.ndarray | None) -> np.ndarray:
+    """Local polynomial regression (tricube weights on the q nearest points)."""
+    n = y.size
+    out = np.empty(xeval.size)
+    w_rob = np.ones(n) if rw is None else rw
+    for i, x0 in enumerate(xeval):
+        dist = np.abs(x - x0)
+        if q <= n:
+            h = np.partition(dist, q - 1)[q - 1]
+        else:
+            h = dist.max() + (q - n) / 2.0
+        h = max(h, 1e-12)
+        u = dist / h
+        w = np.where(u < 1, (1 - u**3) ** 3, 0.0) * w_rob
+        sw = w.sum()
+        if sw <= 0:
+            out[i] = 0.0
+            continue
+        if degree == 0:
+            out[i] = float(w @ y) / sw
+        else:
+            xm = float(w @ x) / sw
+            var = float(w @ (x - xm) ** 2)
+            slope = float(w @ ((x - xm) * (y - float(w @ y) / sw))) / var if var > 1e-12 * sw else 0.0
+            out[i] = float(w @ y) / sw + slope * (x0 - xm)
+    return out
+
+
+def _odd(v: float) -> int:
+    v = int(math.ceil(v))
+    return v if v % 2 == 1 else v + 1
+
+
+def stl(y: np.ndarray, period: int, s_window: int = 7, t_window: int | None = None, robust: bool = True):
+    """Seasonal-trend decomposition by loess; returns trend, seasonal and remainder."""
+    n = y.size
+    ns = _odd(s_window)
+    nl = _odd(period)
+    nt = _odd(t_window if t_window else 1.5 * period / (1 - 1.5 / ns))
+    inner, outer = (1, 15) if robust else (2, 0)
+    trend = np.zeros(n)
+    seasonal = np.zeros(n)
+    rw = None
+    x = np.arange(n, dtype=float)
+    for it in range(outer + 1):
+        for _ in range(inner):
+            detr = y - trend
+            cycle = np.zeros(n + 2 * period)
+            for p in range(period):
+                idx = np.arange(p, n, period)
+                sub = detr[idx]
+                pos = np.arange(idx.size, dtype=float)
+                ev = np.arange(-1, idx.size + 1, dtype=float)
+                sm = _loess(sub, pos, ev, ns, 0, None if rw is None else rw[idx])
+                cycle[p + period * (ev.astype(int) + 1)] = sm
+            ma = np.convolve(cycle, np.ones(period) / period, mode="valid")
+            ma = np.convolve(ma, np.ones(period) / period, mode="valid")
+            ma = np.convolve(ma, np.ones(3) / 3, mode="valid")
+            low = _loess(ma, x, x, nl, 1, None)
+            seasonal = cycle[period : period + n] - low
+            trend = _loess(y - seasonal, x, x, nt, 1, rw)
+        if it < outer:
+            r = np.abs(y - trend - seasonal)
+            h = 6 * np.median(r)
+            u = r / h if h > 0 else np.zeros(n)
+            rw = np.where(u < 1, (1 - u**2) ** 2, 0.0)
+    return trend, seasonal, y - trend - seasonal
+
+
+def stl_by_key(filled: DataFrame, keys: Sequence[str], value: str, period: int, s_window: int = 7, t_window: int = 11) -> DataFrame:
+    """Robust STL of every key's series in parallel; keys under two periods get no rows."""
+    key_fields = [f for f in filled.schema.fields if f.name in keys]
+    schema = T.StructType(
+        [
+            *key_fields,
+            T.StructField("date", T.DateType()),
+            T.StructField(value, T.DoubleType()),
+            T.StructField("trend", T.DoubleType()),
+            T.StructField("seasonal", T.DoubleType()),
+            T.StructField("remainder", T.DoubleType()),
+            T.StructField("season_adjust", T.DoubleType()),
+        ]
+    )
+
+    def per_key(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("date")
+        y = pdf[value].to_numpy(dtype=float)
+        if y.size < 2 * period + 1:
+            return pd.DataFrame({f.name: pd.Series(dtype=object) for f in schema.fields})
+        tr, se, re = stl(y, period, s_window, t_window, robust=True)
+        out = pdf[[*keys, "date"]].copy()
+        out[value] = y
+        out["trend"], out["seasonal"], out["remainder"], out["season_adjust"] = tr, se, re, y - se
+        return out
+
+    return filled.select(*keys, "date", F.col(value).cast("double").alias(value)).groupBy(*keys).applyInPandas(per_key, schema)
