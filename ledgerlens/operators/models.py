@@ -101,8 +101,13 @@ def _ets_forecast(state, h: int, n: int, beta: float | None, phi: float, m: int)
     return out
 
 
-def fit_ets(y: np.ndarray, h: int, m: int = WEEK) -> tuple[np.ndarray, str]:
-    """Additive-error exponential smoothing; trend, damping and weekly season chosen by AICc."""
+def fit_ets(y: np.ndarray, h: int, m: int = WEEK, history: int = 400) -> tuple[np.ndarray, str]:
+    """Additive-error exponential smoothing; trend, damping and weekly season chosen by AICc.
+
+    Only the latest ``history`` days are used: older points carry exponentially small weight in
+    the states, and the recursion is the costly, sequential part of the fit.
+    """
+    y = y[-history:]
     n = y.size
     best = (math.inf, None, "")
     for trend in ("N", "A", "Ad"):
@@ -129,7 +134,7 @@ def fit_ets(y: np.ndarray, h: int, m: int = WEEK) -> tuple[np.ndarray, str]:
                 r = y - fitted
                 return float(r @ r)
 
-            v = nelder_mead(sse, np.array([-1.0, -2.0, 0.0, -2.0]))
+            v = nelder_mead(sse, np.array([-1.0, -2.0, 0.0, -2.0]), iters=150)
             a, b, ph, g = unpack(v)
             fitted, state = _ets_run(y, a, b, ph, g, m, (lvl0, tr0, season0))
             k = 2 + (2 if trend != "N" else 0) + (1 if trend == "Ad" else 0) + ((m - 1 + 1) if seasonal == "A" else 0)
@@ -317,21 +322,36 @@ def calendar_features(dates: pd.Series) -> np.ndarray:
 
 
 def boost_stumps(x: np.ndarray, r: np.ndarray, rounds: int = 300, rate: float = 0.015, min_leaf: int = 2):
-    """Gradient-boosted regression stumps on squared loss; returns a predictor."""
-    stumps = []
+    """Gradient-boosted regression stumps on squared loss; returns a predictor.
+
+    Each round scores every threshold of every feature at once from cumulative sums over the
+    feature's distinct values.
+    """
     resid = r.astype(float).copy()
+    n = resid.size
+    prepared = []
+    for j in range(x.shape[1]):
+        values, inverse = np.unique(x[:, j], return_inverse=True)
+        counts = np.bincount(inverse, minlength=values.size).astype(float)
+        prepared.append((values, inverse, np.cumsum(counts)[:-1]))
+    stumps = []
     for _ in range(rounds):
-        best = (math.inf, None)
-        for j in range(x.shape[1]):
-            for c in np.unique(x[:, j])[:-1]:
-                left = x[:, j] <= c
-                nl, nr = int(left.sum()), int((~left).sum())
-                if nl < min_leaf or nr < min_leaf:
-                    continue
-                ml, mr = resid[left].mean(), resid[~left].mean()
-                sse = float(((resid[left] - ml) ** 2).sum() + ((resid[~left] - mr) ** 2).sum())
-                if sse < best[0]:
-                    best = (sse, (j, c, ml, mr))
+        best = (-math.inf, None)
+        total = resid.sum()
+        for j, (values, inverse, left_n) in enumerate(prepared):
+            if values.size < 2:
+                continue
+            left_sum = np.cumsum(np.bincount(inverse, weights=resid, minlength=values.size))[:-1]
+            right_n = n - left_n
+            ok = (left_n >= min_leaf) & (right_n >= min_leaf)
+            if not ok.any():
+                continue
+            gain = np.where(ok, left_sum**2 / np.maximum(left_n, 1) + (total - left_sum) ** 2 / np.maximum(right_n, 1), -math.inf)
+            i = int(np.argmax(gain))
+            if gain[i] > best[0]:
+                ml = left_sum[i] / left_n[i]
+                mr = (total - left_sum[i]) / right_n[i]
+                best = (gain[i], (j, values[i], ml, mr))
         if best[1] is None:
             break
         j, c, ml, mr = best[1]
@@ -350,7 +370,7 @@ def boost_stumps(x: np.ndarray, r: np.ndarray, rounds: int = 300, rate: float =
 def in_sample(fitter: Callable, y: np.ndarray, window: int = 60) -> np.ndarray:
     """One-step-ahead fitted values from refits on expanding windows (for residual boosting)."""
     fitted = np.full(y.size, np.nan)
-    step = max(1, (y.size - window) // 40)
+    step = max(1, (y.size - window) // 12)
     for end in range(window, y.size, step):
         pred, _ = fitter(y[:end], step)
         fitted[end : end + step] = pred[: min(step, y.size - end)]
@@ -443,31 +463,39 @@ def backtest_models(split: DataFrame, keys: Sequence[str], models: Sequence[str]
 
 
 def _loess(y: np.ndarray, x: np.ndarray, xeval: np.ndarray, q: int, degree: int, rw: np.ndarray | None) -> np.ndarray:
-    """Local polynomial regression (tricube weights on the q nearest points)."""
+    """Local polynomial regression with tricube weights on the q nearest points.
+
+    ``x`` is equally spaced and sorted, so each neighbourhood is a contiguous window and all
+    evaluation points are computed at once on a (points × q) matrix.
+    """
     n = y.size
-    out = np.empty(xeval.size)
     w_rob = np.ones(n) if rw is None else rw
-    for i, x0 in enumerate(xeval):
-        dist = np.abs(x - x0)
-        if q <= n:
-            h = np.partition(dist, q - 1)[q - 1]
-        else:
-            h = dist.max() + (q - n) / 2.0
-        h = max(h, 1e-12)
-        u = dist / h
-        w = np.where(u < 1, (1 - u**3) ** 3, 0.0) * w_rob
-        sw = w.sum()
-        if sw <= 0:
-            out[i] = 0.0
-            continue
-        if degree == 0:
-            out[i] = float(w @ y) / sw
-        else:
-            xm = float(w @ x) / sw
-            var = float(w @ (x - xm) ** 2)
-            slope = float(w @ ((x - xm) * (y - float(w @ y) / sw))) / var if var > 1e-12 * sw else 0.0
-            out[i] = float(w @ y) / sw + slope * (x0 - xm)
-    return out
+    qq = min(q, n)
+    start = np.clip(np.searchsorted(x, xeval) - qq // 2, 0, n - qq)
+    # Slide each window towards the nearer side until it holds the qq nearest points.
+    for _ in range(2):
+        left_gain = (start > 0) & (np.abs(x[np.maximum(start - 1, 0)] - xeval) < np.abs(x[np.minimum(start + qq - 1, n - 1)] - xeval))
+        right_gain = (start + qq < n) & (np.abs(x[np.minimum(start + qq, n - 1)] - xeval) < np.abs(x[start] - xeval))
+        start = start - left_gain.astype(int) + right_gain.astype(int)
+    idx = start[:, None] + np.arange(qq)[None, :]
+    xs, ys, rs = x[idx], y[idx], w_rob[idx]
+    dist = np.abs(xs - xeval[:, None])
+    h = dist.max(axis=1)
+    if q > n:
+        h = h + (q - n) / 2.0
+    h = np.maximum(h, 1e-12)
+    u = dist / h[:, None]
+    w = np.where(u < 1, (1 - u**3) ** 3, 0.0) * rs
+    sw = w.sum(axis=1)
+    safe = np.where(sw > 0, sw, 1.0)
+    ym = (w * ys).sum(axis=1) / safe
+    if degree == 0:
+        return np.where(sw > 0, ym, 0.0)
+    xm = (w * xs).sum(axis=1) / safe
+    var = (w * (xs - xm[:, None]) ** 2).sum(axis=1)
+    cov = (w * (xs - xm[:, None]) * (ys - ym[:, None])).sum(axis=1)
+    slope = np.where(var > 1e-12 * safe, cov / np.where(var > 0, var, 1.0), 0.0)
+    return np.where(sw > 0, ym + slope * (xeval - xm), 0.0)
 
 
 def _odd(v: float) -> int:
