@@ -377,7 +377,7 @@ def in_sample(fitter: Callable, y: np.ndarray, window: int = 60) -> np.ndarray:
     return fitted
 
 
-# --------------------------------------------------------------------------- per-key driver
+# --------------------------------------------------------------------------- per-key fitting
 
 FITTERS: dict[str, Callable[[np.ndarray, int], tuple[np.ndarray, str]]] = {
     "ets": fit_ets,

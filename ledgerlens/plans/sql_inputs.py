@@ -1,4 +1,4 @@
-"""SQL (DuckDB dialect) for the typed inputs, shared by the reference SQL of the jobs.
+"""SQL (DuckDB dialect) for the typed inputs, shared by the result SQL of the jobs.
 
 Each constant is a common table expression over the raw tables ``bank_transactions``,
 ``bank_customers`` and ``city_regions``.  ``with_inputs`` prefixes a query with the ones it uses.

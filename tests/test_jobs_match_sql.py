@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as that SQL on the same tables."""
+"""Every job with result SQL returns the same rows as that SQL on the same tables."""
 
 from __future__ import annotations
 
