@@ -485,7 +485,11 @@ def _loess(y: np.ndarray, x: np.ndarray, xeval: np.ndarray, q: int, degree: int,
         h = h + (q - n) / 2.0
     h = np.maximum(h, 1e-12)
     u = dist / h[:, None]
-    w = np.where(u < 1, (1 - u**3) ** 3, 0.0) * rs
+    tricube = np.where(u < 1, (1 - u**3) ** 3, 0.0)
+    w = tricube * rs
+    sw = w.sum(axis=1)
+    # Where every robustness weight in a window is zero, fall back to the plain tricube fit.
+    w = np.where((sw > 0)[:, None], w, tricube)
     sw = w.sum(axis=1)
     safe = np.where(sw > 0, sw, 1.0)
     ym = (w * ys).sum(axis=1) / safe
@@ -533,8 +537,8 @@ def stl(y: np.ndarray, period: int, s_window: int = 7, t_window: int | None = No
             trend = _loess(y - seasonal, x, x, nt, 1, rw)
         if it < outer:
             r = np.abs(y - trend - seasonal)
-            h = 6 * np.median(r)
-            u = r / h if h > 0 else np.zeros(n)
+            h = max(6 * float(np.median(r)), 1e-9 * (float(np.abs(y).max()) + 1.0))
+            u = r / h
             rw = np.where(u < 1, (1 - u**2) ** 2, 0.0)
     return trend, seasonal, y - trend - seasonal
 
