@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 # Event day as year-month-day with dashes; month and day take one or two digits and may be
 # followed by a time after a space or 'T'.
 EVENT_DATE_PATTERN = r"(?s)^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})([ T].*)?$"
+DAY_PART_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 
 # A plain decimal number, optionally signed; no grouping commas, words or exponents.
 DECIMAL_TEXT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -30,12 +31,13 @@ def strip_space(text: Column) -> Column:
 
 
 def event_date(text: Column) -> Column:
-    """Parse an event day; impossible days ('2023-02-30') and other text give NULL."""
-    year = F.regexp_extract(text, EVENT_DATE_PATTERN, 1)
-    month = F.regexp_extract(text, EVENT_DATE_PATTERN, 2)
-    day = F.regexp_extract(text, EVENT_DATE_PATTERN, 3)
-    iso = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
-    return F.when(text.rlike(EVENT_DATE_PATTERN), F.try_to_date(iso, "yyyy-MM-dd"))
+    """Parse an event day; impossible days ('2023-02-30') and other text give NULL.
+
+    The day part is the text before the first space or 'T'; the pattern 'yyyy-M-d' accepts one
+    or two digits for month and day and rejects impossible days.
+    """
+    day_part = F.split(text, "[ T]", 2)[0]
+    return F.when(day_part.rlike(DAY_PART_PATTERN), F.try_to_date(day_part, "yyyy-M-d"))
 
 
 def decimal_amount(text: Column, precision: int = 18, scale: int = 2) -> Column:

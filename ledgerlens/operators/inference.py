@@ -368,7 +368,8 @@ def pairwise_wilcoxon(
         "group2",
         F.concat_ws(" vs ", "group1", "group2").alias("comparison"),
         w.alias("w"),
-        F.when(exact, rank_sum_exact_p(w, F.col("n_1"), F.col("n_2")))
+        # The UDF runs on every row, so non-exact pairs pass NULL and return at once.
+        F.when(exact, rank_sum_exact_p(F.when(exact, w), F.col("n_1"), F.col("n_2")))
         .otherwise(F.least(F.lit(1.0), 2 * normal_upper_p(F.abs(z))))
         .alias("p_value"),
     )
