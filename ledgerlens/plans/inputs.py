@@ -10,7 +10,7 @@ from ..sources.tables import read_customer_export, read_transaction_log
 
 
 def clean_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean transactions; fails when none is valid."""
+    """Clean transactions; fails when none is valid (the check stops at the first valid row)."""
     return require_rows(clean_transactions(read_transaction_log(spark, data_dir)), "bank_transactions")
 
 

@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.cleaning import dashboard_slice as slice_fact
+from ..operators.cleaning import enrich_transactions as enrich_transactions_op
 from ..operators.features import (
     BEHAVIOUR_COLUMNS,
     behaviour_features,
+    behaviour_features_from_totals,
+    behaviour_totals,
+    customer_day_type,
+    snapshot_date,
     build_test_table as assemble_test_table,
     customer_feature_table,
     spend_features as spend_features_op,
@@ -16,7 +21,7 @@ from ..operators.features import (
 )
 from ..operators.kpis import distinct_values as distinct_values_op
 from ..operators.sampling import hash_sample
-from ..sources.prepared import prepared_exists, prepared_root, read_prepared, write_prepared
+from ..sources.prepared import prepared_exists, prepared_root, read_prepared, write_fact, write_features
 from .inputs import clean_log, customer_table, enriched_fact
 from .sql_inputs import with_inputs
 
@@ -72,12 +77,21 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and store the feature table and the month-partitioned enriched fact.
+    """Build and store the month-partitioned enriched fact and the customer feature table.
 
+    The log is parsed once, for the fact; behaviour features are then computed from the stored
+    fact (whose rows are exactly the clean rows of known customers), and only the snapshot day
+    comes from a pruned pass over the whole log, since unknown customers' rows count for it.
     Returns the stored feature table's key columns, read back from storage.
     """
     root = prepared_root(spark, data_dir)
-    write_prepared(feature_table(spark, data_dir), enriched_fact(spark, data_dir), root)
+    customers = customer_table(spark, data_dir)
+    clean = clean_log(spark, data_dir)
+    write_fact(enrich_transactions_op(clean, customers), root)
+    fact = read_prepared(spark, root, "fact")
+    totals = behaviour_totals(customer_day_type(fact))
+    features = behaviour_features_from_totals(totals, snapshot_date(clean.select("date")))
+    write_features(customer_feature_table(customers, features), root)
     return read_prepared(spark, root, "features").select(*FEATURE_TABLE_COLUMNS)
 
 

@@ -41,12 +41,16 @@ def prepared_root(spark: SparkSession, data_dir: str) -> str:
     return work_path(spark, "prepared", dataset_key(data_dir))
 
 
-def write_prepared(features: DataFrame, fact: DataFrame, root: str) -> None:
-    """Store the feature table and the month-partitioned fact (overwrite is idempotent)."""
-    features.write.mode("overwrite").parquet(f"{root}/features")
+def write_fact(fact: DataFrame, root: str) -> None:
+    """Store the enriched fact partitioned by month (overwrite is idempotent)."""
     fact.write.mode("overwrite").partitionBy("month").parquet(f"{root}/fact")
 
 
+def write_features(features: DataFrame, root: str) -> None:
+    """Store the customer feature table (overwrite is idempotent)."""
+    features.write.mode("overwrite").parquet(f"{root}/features")
+
+
 def read_prepared(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one stored table; raises ``AnalysisException`` when it was never written."""
     if name not in PREPARED_NAMES:

@@ -89,22 +89,13 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Round-robin a scan over the session's parallelism when its file layout gives fewer splits.
+def read_transaction_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw transaction log, every column as delivered.
 
-    Parquet splits at row-group boundaries, so a log delivered as one large row group would be
-    parsed by a single task.  Inputs that already split into at least as many partitions as the
-    cluster has cores (any large log) are returned untouched, so they never pay this shuffle.
+    Parallelism comes from the file layout (Parquet splits at row groups), so a log delivered
+    as many nightly files or row groups is parsed by as many tasks.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
-def read_transaction_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw transaction log, every column as delivered."""
-    return spread_small_scan(spark.read.schema(TRANSACTION_LOG_SCHEMA).parquet(table_path(data_dir, "bank_transactions")))
+    return spark.read.schema(TRANSACTION_LOG_SCHEMA).parquet(table_path(data_dir, "bank_transactions"))
 
 
 def read_customer_export(spark: SparkSession, data_dir: str) -> DataFrame:
