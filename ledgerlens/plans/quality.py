@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import quality as q
 from ..session import run_id, work_path
 from ..sources.tables import read_customer_export, read_transaction_log
+from .inputs import clean_log
 from .preparation import stored_table
 from .sql_inputs import with_inputs
 
@@ -290,3 +291,32 @@ EXPORT_MODEL_TABLE_SQL = (
     + "\nFROM (SELECT * FROM bank_customers QUALIFY row_number() OVER (PARTITION BY customer_id) = 1) b\n"
     + "LEFT JOIN deskewed d ON b.customer_id = d.customer_id\n"
 )
+
+
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load day: clean rows loaded, rows loaded 4 or more days after their event day, the late
+    share and the longest delay; sizes the window a restating stream must keep open.
+    """
+    lag = F.datediff(F.to_date("loaded_at"), F.col("date"))
+    return (
+        clean_log(spark, data_dir)
+        .groupBy(F.to_date("loaded_at").alias("load_day"))
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(lag >= 4).alias("late_rows"),
+            F.max(lag).alias("max_lag_days"),
+        )
+        .select("load_day", "rows", "late_rows", (F.col("late_rows") / F.col("rows")).alias("late_share"), "max_lag_days")
+    )
+
+
+LATE_ARRIVAL_PROFILE_SQL = with_inputs(
+    """
+SELECT CAST(loaded_at AS DATE) AS load_day, count(*) AS rows,
+  count(*) FILTER (WHERE CAST(loaded_at AS DATE) - date >= 4) AS late_rows,
+  count(*) FILTER (WHERE CAST(loaded_at AS DATE) - date >= 4) / count(*) AS late_share,
+  CAST(max(CAST(loaded_at AS DATE) - date) AS INTEGER) AS max_lag_days
+FROM clean GROUP BY 1
+""",
+    "clean",
+)

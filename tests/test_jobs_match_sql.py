@@ -122,3 +122,17 @@ CASES.update(STREAMS)
 def test_stream_jobs_match_sql(spark, sf01, name):
     job, sql = STREAMS[name]
     assert_same(job(spark, sf01), sf01, sql)
+
+
+ADDED = {
+    "region_weekly_cashflow": (cashflow.region_weekly_cashflow, cashflow.REGION_WEEKLY_CASHFLOW_SQL),
+    "late_arrival_profile": (quality.late_arrival_profile, quality.LATE_ARRIVAL_PROFILE_SQL),
+}
+CASES.update(ADDED)
+
+
+@pytest.mark.parametrize("name", sorted(ADDED))
+def test_added_jobs_match_sql(spark, sf01, odd, name):
+    job, sql = ADDED[name]
+    assert_same(job(spark, sf01), sf01, sql)
+    assert_same(job(spark, odd), odd, sql)
