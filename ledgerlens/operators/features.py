@@ -175,7 +175,17 @@ TEST_TABLE_PROFILE = (
 )
 
 
+OUTCOME_COLUMNS = ("satisfaction_score", "nps_score", "churn_probability", "customer_lifetime_value")
+
+
+def select_outcomes(customers: DataFrame) -> DataFrame:
+    """Customer id, age, gender, income, segment and the four outcomes as numbers (NaN as NULL)."""
+    outcomes = [F.col(c).try_cast("double") for c in OUTCOME_COLUMNS]
+    outcomes = [F.when(~F.isnan(o), o).alias(c) for o, c in zip(outcomes, OUTCOME_COLUMNS)]
+    return customers.select("customer_id", "age", "gender", "income_bracket", "customer_segment", *outcomes)
+
+
 def build_test_table(customers: DataFrame, clean: DataFrame) -> DataFrame:
     """Outcomes and profile of customers with clean rows, beside spend features and shares."""
     profile = spend_profile(clean).drop("share_other")
-    return customers.select("customer_id", *TEST_TABLE_PROFILE).join(profile, "customer_id", "inner")
+    return select_outcomes(customers).join(profile, "customer_id", "inner")

@@ -66,8 +66,7 @@ def labels_path(spark: SparkSession, data_dir: str) -> str:
 def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer with a k-means segment (NULL when its features are unusable); stored."""
     labels = kmeans_fit(spark, data_dir).select("customer_id", "cluster")
-    everyone = distinct_export(spark, data_dir).select("customer_id")
-    labelled = everyone.join(labels, "customer_id", "left")
+    labelled = pr.attach_clusters(distinct_export(spark, data_dir).select("customer_id"), labels)
     path = labels_path(spark, data_dir)
     labelled.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -85,8 +84,7 @@ def stored_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled customers (non-NULL clusters) joined by id to their unscaled features."""
-    labels = stored_labels(spark, data_dir).where(F.col("cluster").isNotNull())
-    return labels.join(stored_table(spark, data_dir, "features"), "customer_id", "inner")
+    return pr.attach_clusters(stored_table(spark, data_dir, "features"), stored_labels(spark, data_dir), labelled_only=True)
 
 
 def cluster_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,8 +139,7 @@ def deskewed_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_customers_deskewed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three segments on all ten deskewed export variables, best of 50 starts."""
     labels, _ = sg.kmeans_fit(deskewed_matrix(spark, data_dir), k=3, starts=50, max_iter=50, seed=2022)
-    everyone = distinct_export(spark, data_dir).select("customer_id")
-    return everyone.join(labels.select("customer_id", "cluster"), "customer_id", "left")
+    return pr.attach_clusters(distinct_export(spark, data_dir).select("customer_id"), labels)
 
 
 def medoids_fit(spark: SparkSession, data_dir: str) -> DataFrame:

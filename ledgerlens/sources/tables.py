@@ -89,6 +89,17 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read Parquet, or headed CSV when ``path`` ends in ``.csv``, with a declared schema.
+
+    CSV cells are read as the declared types; text columns keep 'NA' and empty text as
+    delivered, and the typing operators decide what is missing.
+    """
+    if path.lower().endswith(".csv"):
+        return spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").csv(path)
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_transaction_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw transaction log, every column as delivered.
 
@@ -98,11 +109,21 @@ def read_transaction_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(TRANSACTION_LOG_SCHEMA).parquet(table_path(data_dir, "bank_transactions"))
 
 
+def read_transactions_file(spark: SparkSession, path: str) -> DataFrame:
+    """A transaction log at an explicit path (Parquet, or headed CSV)."""
+    return read_table(spark, path, TRANSACTION_LOG_SCHEMA)
+
+
 def read_customer_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw customer export, duplicates and dirty text included."""
     return spark.read.schema(CUSTOMER_EXPORT_SCHEMA).parquet(table_path(data_dir, "bank_customers"))
 
 
+def read_customers_file(spark: SparkSession, path: str) -> DataFrame:
+    """A customer export at an explicit path (Parquet, or headed CSV)."""
+    return read_table(spark, path, CUSTOMER_EXPORT_SCHEMA)
+
+
 def read_city_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The small city dimension."""
     return spark.read.schema(CITY_REGIONS_SCHEMA).parquet(table_path(data_dir, "city_regions"))

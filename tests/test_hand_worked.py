@@ -130,3 +130,13 @@ def test_load_customers_types_text(spark):
     rows = by_id(df)
     assert rows[1].app_logins_frequency == 7.0 and rows[2].app_logins_frequency is None
     assert rows[4].app_logins_frequency == 7.0 and rows[1].gender is None
+
+
+def test_csv_export_reads_like_parquet(spark, tmp_path):
+    from ledgerlens.sources.tables import read_transactions_file
+
+    # Made-up rows written as a headed CSV file.
+    path = tmp_path / "log.csv"
+    path.write_text("customer_id,date,amount,type,loaded_at\n1,2023-01-07,100,Deposit,2023-01-08 10:00:00\n2,oops,5,Deposit,2023-01-08 10:00:00\n")
+    rows = clean_transactions(read_transactions_file(spark, str(path))).collect()
+    assert [(r.customer_id, r.date, float(r.amount)) for r in rows] == [(1, dt.date(2023, 1, 7), 100.0)]
