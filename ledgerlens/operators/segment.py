@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import materialize
 from .sampling import hash_sample
 
 SEED_SAMPLE_ROWS = 5000
@@ -37,7 +38,7 @@ def persist_matrix(matrix: DataFrame) -> DataFrame:
     Iterative fits re-read it once per iteration; checkpointing cuts the lineage back to the
     raw tables, so a lost executor re-reads the checkpoint instead of recomputing the features.
     """
-    return matrix.checkpoint(eager=True)
+    return materialize(matrix)
 
 
 def _sample_rows(matrix: DataFrame, key: str, seed: int, n: int = SEED_SAMPLE_ROWS) -> np.ndarray:

@@ -56,3 +56,14 @@ def require_rows(df: DataFrame, what: str) -> DataFrame:
     if df.isEmpty():
         raise EmptyInputError(f"no valid rows remain in {what}")
     return df
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a small, reused intermediate to the shared checkpoint folder and cut its lineage.
+
+    Used for reduced tables (series per key, feature matrices) that several branches of a job
+    read: the log behind them is parsed once, and a lost executor re-reads the checkpoint
+    instead of recomputing from raw data.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
