@@ -225,7 +225,7 @@ def group_pairs(summary: DataFrame, group: str, by: Sequence[str] = (), max_grou
     return pairs.withColumnRenamed(f"{group}_1", "group1").withColumnRenamed(f"{group}_2", "group2")
 
 
-def adjust_pvalues(df: DataFrame, p: str, method: str = "BH", family: Sequence[str] = (), tie_key: Sequence[str] = ()) -> Column:
+def adjust_pvalues(p: str, method: str = "BH", family: Sequence[str] = (), tie_key: Sequence[str] = ()) -> Column:
     """Adjusted p-values within each family as a column expression (window over the family).
 
     Methods: bonferroni, holm, hochberg, BH (also fdr), BY and none.  Families are small (the
@@ -317,7 +317,7 @@ def pairwise_welch(summary: DataFrame, group: str, by: Sequence[str] = (), adjus
         t.alias("t_stat"),
         df.alias("df"),
     ).withColumn("p_value", t_two_sided_p(F.col("t_stat"), F.col("df")))
-    out = out.withColumn("p_adj", adjust_pvalues(out, "p_value", adjust, keys, ["comparison"]))
+    out = out.withColumn("p_adj", adjust_pvalues("p_value", adjust, keys, ["comparison"]))
     return _unscoped(out, by)
 
 
@@ -373,7 +373,7 @@ def pairwise_wilcoxon(
         .otherwise(F.least(F.lit(1.0), 2 * normal_upper_p(F.abs(z))))
         .alias("p_value"),
     )
-    out = out.withColumn("p_adj", adjust_pvalues(out, "p_value", adjust, keys, ["comparison"]))
+    out = out.withColumn("p_adj", adjust_pvalues("p_value", adjust, keys, ["comparison"]))
     return _unscoped(out, by)
 
 

@@ -107,7 +107,7 @@ def adjust_pvalues(spark: SparkSession, data_dir: str) -> DataFrame:
         "group1", "group2", "comparison", "p_value", F.explode(F.array(*[F.lit(m) for m in ADJUST_METHODS])).alias("method")
     )
     frames = [
-        methods.where(F.col("method") == m).withColumn("p_adj", inf.adjust_pvalues(methods, "p_value", m, ["method"], ["comparison"]))
+        methods.where(F.col("method") == m).withColumn("p_adj", inf.adjust_pvalues("p_value", m, ["method"], ["comparison"]))
         for m in ADJUST_METHODS
     ]
     out = frames[0]

@@ -175,7 +175,7 @@ def test_adjust_methods(spark):
         "BY": np.minimum(1, np.minimum.accumulate((m * ps / i * sum(1 / i))[::-1])[::-1]),
     }
     for method, exp in expected.items():
-        got = df.withColumn("adj", inf.adjust_pvalues(df, "p", method, tie_key=["comparison"])).orderBy("p").toPandas()
+        got = df.withColumn("adj", inf.adjust_pvalues("p", method, tie_key=["comparison"])).orderBy("p").toPandas()
         assert np.allclose(got["adj"].to_numpy(), exp), method
 
 
