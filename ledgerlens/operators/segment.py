@@ -502,16 +502,42 @@ def gmm_candidates(
     return mixes
 
 
+PER_COMPONENT_COVARIANCE = ("VII", "VVI", "VVV")
+
+
+def is_degenerate(mix: Mixture, n: int, d: int) -> bool:
+    """A component too small to estimate its own covariance (fewer than d + 1 members).
+
+    Such a fit has an unbounded likelihood; like a singular fit, it is not a candidate model.
+    """
+    return mix.family in PER_COMPONENT_COVARIANCE and float(np.min(mix.weights)) * n < d + 1
+
+
+def bic(mix: Mixture, n: int, d: int) -> float:
+    """2·loglik − p·ln n (higher is better)."""
+    return float(2 * mix.loglik - n_parameters(mix.k, d, mix.family) * math.log(n))
+
+
+def best_mixture(mixes: list[Mixture], n: int, d: int) -> Mixture:
+    """The non-degenerate mixture with the highest BIC; fewer components win ties."""
+    pool = [m for m in mixes if not is_degenerate(m, n, d)] or mixes
+    return max(pool, key=lambda m: (bic(m, n, d), -m.k))
+
+
 def gmm_table(mixes: list[Mixture], n: int, d: int, spark) -> DataFrame:
     rows = []
     for m in mixes:
-        p = n_parameters(m.k, d, m.family)
-        rows.append((m.k, m.family, float(m.loglik), p, float(2 * m.loglik - p * math.log(n)), bool(m.converged), m.iterations))
+        rows.append(
+            (m.k, m.family, float(m.loglik), n_parameters(m.k, d, m.family), bic(m, n, d), bool(m.converged),
+             m.iterations, is_degenerate(m, n, d))
+        )
     df = spark.createDataFrame(
-        rows, "k int, family string, loglik double, n_params int, bic double, converged boolean, iterations int"
+        rows,
+        "k int, family string, loglik double, n_params int, bic double, converged boolean, iterations int, "
+        "degenerate boolean",
     )
-    best = max(rows, key=lambda r: (r[4], -r[0]))
-    return df.withColumn("best", (F.col("k") == best[0]) & (F.col("family") == best[1]))
+    best = best_mixture(mixes, n, d)
+    return df.withColumn("best", (F.col("k") == best.k) & (F.col("family") == best.family))
 
 
 def gmm_assign(matrix: DataFrame, mix: Mixture, key: str = "customer_id") -> DataFrame:

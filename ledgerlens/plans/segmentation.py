@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -189,6 +187,6 @@ def gmm_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     mixes = sg.gmm_candidates(matrix, GMM_KS)
     n = matrix.count()
     d = len(mixes[0].means[0])
-    best = max(mixes, key=lambda m: (2 * m.loglik - sg.n_parameters(m.k, d, m.family) * math.log(n), -m.k))
+    best = sg.best_mixture(mixes, n, d)
     out = sg.gmm_assign(matrix, best)
     return out.withColumn("components", F.lit(best.k)).withColumn("family", F.lit(best.family))
