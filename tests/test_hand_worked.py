@@ -140,3 +140,13 @@ def test_csv_export_reads_like_parquet(spark, tmp_path):
     path.write_text("customer_id,date,amount,type,loaded_at\n1,2023-01-07,100,Deposit,2023-01-08 10:00:00\n2,oops,5,Deposit,2023-01-08 10:00:00\n")
     rows = clean_transactions(read_transactions_file(spark, str(path))).collect()
     assert [(r.customer_id, r.date, float(r.amount)) for r in rows] == [(1, dt.date(2023, 1, 7), 100.0)]
+
+
+def test_month_of_year_mode_agrees_within_one_year(clean, customers):
+    by_date = kpis.monthly_counts(kpis.customer_month_activity(clean))
+    by_month = kpis.monthly_counts(kpis.customer_month_activity(clean, "month_of_year"))
+    assert sorted((r.month.month, r.tx_count) for r in by_date.collect()) == sorted(
+        (r.month, r.tx_count) for r in by_month.collect()
+    )
+    top = kpis.top_month(by_month).collect()
+    assert [r.month for r in top] == [1]
