@@ -148,5 +148,6 @@ def test_month_of_year_mode_agrees_within_one_year(clean, customers):
     assert sorted((r.month.month, r.tx_count) for r in by_date.collect()) == sorted(
         (r.month, r.tx_count) for r in by_month.collect()
     )
-    top = kpis.top_month(by_month).collect()
+    known = kpis.with_customer(kpis.customer_month_activity(clean, "month_of_year"), customers, ["first_tx"])
+    top = kpis.top_month(kpis.monthly_counts(known)).collect()
     assert [r.month for r in top] == [1]
