@@ -374,6 +374,17 @@ def in_sample(fitter: Callable, y: np.ndarray, window: int = 60) -> np.ndarray:
 
 # --------------------------------------------------------------------------- per-key fitting
 
+
+def spread_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hash-partition by key over the cluster's parallelism before costly per-key Python fits.
+
+    A table of series is small in bytes but expensive per key; adaptive execution would merge
+    its shuffle into a single partition and run every fit in one task.  An explicit partition
+    count is kept as given, so the fits spread over all cores (and over many partitions when
+    there are many keys).
+    """
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *keys)
+
 FITTERS: dict[str, Callable[[np.ndarray, int], tuple[np.ndarray, str]]] = {
     "ets": fit_ets,
     "arima": fit_arima,
@@ -451,7 +462,7 @@ def backtest_models(split: DataFrame, keys: Sequence[str], models: Sequence[str]
             return pd.DataFrame({f.name: pd.Series(dtype=object) for f in schema.fields})
         return pd.concat(frames, ignore_index=True)
 
-    return split.select(*keys, "date", "y", "split").groupBy(*keys).applyInPandas(per_key, schema)
+    return spread_keys(split.select(*keys, "date", "y", "split"), keys).groupBy(*keys).applyInPandas(per_key, schema)
 
 
 # --------------------------------------------------------------------------- STL
@@ -564,4 +575,5 @@ def stl_by_key(filled: DataFrame, keys: Sequence[str], value: str, period: int,
         out["trend"], out["seasonal"], out["remainder"], out["season_adjust"] = tr, se, re, y - se
         return out
 
-    return filled.select(*keys, "date", F.col(value).cast("double").alias(value)).groupBy(*keys).applyInPandas(per_key, schema)
+    series = spread_keys(filled.select(*keys, "date", F.col(value).cast("double").alias(value)), keys)
+    return series.groupBy(*keys).applyInPandas(per_key, schema)
