@@ -37,8 +37,11 @@ def persist_matrix(matrix: DataFrame) -> DataFrame:
 
     Iterative fits re-read it once per iteration; checkpointing cuts the lineage back to the
     raw tables, so a lost executor re-reads the checkpoint instead of recomputing the features.
+    The rows are spread over at least the cluster's parallelism first (never fewer partitions
+    than they already have), because each pass is CPU-bound work per row and candidate.
     """
-    return materialize(matrix)
+    parts = max(matrix.sparkSession.sparkContext.defaultParallelism, matrix.rdd.getNumPartitions())
+    return materialize(matrix.repartition(parts))
 
 
 def _sample_rows(matrix: DataFrame, key: str, seed: int, n: int = SEED_SAMPLE_ROWS) -> np.ndarray:
@@ -139,27 +142,53 @@ def kmeans_candidates(
 
 
 def _lloyd_pass(matrix: DataFrame, centre_sets: list[np.ndarray], d: int):
-    """One assignment pass: per candidate and cluster, row count, coordinate sums and cost."""
-    lit = _centre_literal(centre_sets)
-    assigned = matrix.select(
-        F.posexplode(F.transform(lit, lambda cs: _nearest(cs, F.col("features")))).alias("cand", "a"), "features"
-    )
-    agg = assigned.groupBy("cand", F.col("a.cluster").alias("cluster")).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("a.d2").alias("cost"),
-        *[F.sum(F.col("features")[i]).alias(f"s{i}") for i in range(d)],
-    )
-    out = [
-        (np.zeros(len(c)), np.zeros((len(c), d)), 0.0) for c in centre_sets
-    ]
-    costs = [0.0] * len(centre_sets)
-    for r in agg.collect():
-        counts, sums, _ = out[r["cand"]]
-        j = r["cluster"] - 1
-        counts[j] = r["n"]
-        sums[j] = [r[f"s{i}"] for i in range(d)]
-        costs[r["cand"]] += r["cost"]
-    return [(out[i][0], out[i][1], costs[i]) for i in range(len(centre_sets))]
+    """One assignment pass for every candidate: per cluster, row count, coordinate sums and cost.
+
+    Each partition assigns its rows to the nearest centre of every candidate with NumPy and
+    emits only partial sums (a few numbers per candidate and cluster); one small aggregate
+    combines them.  Ties go to the lower-numbered centre.
+    """
+    sets = [np.asarray(c, dtype=float) for c in centre_sets]
+    sizes = [c.shape[0] for c in sets]
+    width = sum(k * (d + 2) for k in sizes)
+
+    def partial(batches):
+        acc = np.zeros(width)
+        seen = False
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            seen = True
+            x = np.array(pdf["features"].tolist(), dtype=float)
+            pos = 0
+            for c in sets:
+                k = c.shape[0]
+                d2 = ((x[:, None, :] - c[None, :, :]) ** 2).sum(axis=2)
+                near = d2.argmin(axis=1)
+                best = d2[np.arange(x.shape[0]), near]
+                counts = np.bincount(near, minlength=k).astype(float)
+                cost = np.bincount(near, weights=best, minlength=k)
+                sums = np.zeros((k, d))
+                np.add.at(sums, near, x)
+                acc[pos : pos + k] += counts
+                acc[pos + k : pos + 2 * k] += cost
+                acc[pos + 2 * k : pos + 2 * k + k * d] += sums.ravel()
+                pos += k * (d + 2)
+        if seen:
+            yield pd.DataFrame({"i": np.arange(width, dtype=np.int64), "v": acc})
+
+    vec = np.zeros(width)
+    reduced = matrix.select("features").mapInPandas(partial, "i long, v double").groupBy("i").agg(F.sum("v").alias("v"))
+    for r in reduced.collect():
+        vec[r["i"]] = r["v"]
+    out, pos = [], 0
+    for k in sizes:
+        counts = vec[pos : pos + k]
+        cost = float(vec[pos + k : pos + 2 * k].sum())
+        sums = vec[pos + 2 * k : pos + 2 * k + k * d].reshape(k, d)
+        out.append((counts, sums, cost))
+        pos += k * (d + 2)
+    return out
 
 
 def best_candidate(cands: list[KMeansResult], k: int) -> KMeansResult:
