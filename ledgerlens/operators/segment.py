@@ -75,10 +75,6 @@ def _nearest(centres: Column, x: Column) -> Column:
     return F.struct(F.array_position(d2, best).cast("int").alias("cluster"), best.alias("d2"))
 
 
-def _centre_literal(centres: list[np.ndarray]) -> Column:
-    return F.array(*[F.array(*[F.array(*[F.lit(float(v)) for v in row]) for row in c]) for c in centres])
-
-
 @dataclass
 class KMeansResult:
     k: int
