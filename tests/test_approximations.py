@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.levels import tier
+from ledgerlens.operators.joins import join_null_safe
 from ledgerlens.plans import inference, series
 from ledgerlens.plans.inputs import clean_log, customer_table
 
@@ -17,8 +18,8 @@ def test_daily_active_customers_within_bounds(spark, sf01):
         .groupBy("clv_segment", "date")
         .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("customer_id").alias("users"))
     )
-    joined = approx.join(exact, ["clv_segment", "date"], "full").toPandas()
-    assert joined["approx_users"].notna().all() and joined["users"].notna().all()
+    joined = join_null_safe(approx, exact, ["clv_segment", "date"]).toPandas()
+    assert len(joined) == approx.count() == exact.count()
     assert (joined["tx_count"] == joined["rows"]).all()
     err = (joined["approx_users"] - joined["users"]).abs()
     ok = (err <= 0.05 * joined["users"]) | ((joined["users"] < 20) & (err <= 1))
