@@ -45,12 +45,6 @@ def test_job_matches_sql(spark, sf01, name):
     assert_same(job(spark, sf01), sf01, sql)
 
 
-@pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_sql_on_odd_rows(spark, odd, name):
-    job, sql = CASES[name]
-    assert_same(job(spark, odd), odd, sql)
-
-
 MORE = {
     "parse_numeric": (quality.parse_numeric, quality.PARSE_NUMERIC_SQL),
     "null_audit": (quality.null_audit, quality.NULL_AUDIT_SQL),
@@ -136,3 +130,10 @@ def test_added_jobs_match_sql(spark, sf01, odd, name):
     job, sql = ADDED[name]
     assert_same(job(spark, sf01), sf01, sql)
     assert_same(job(spark, odd), odd, sql)
+
+
+# Defined last, so that it covers every job registered above.
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_sql_on_odd_rows(spark, odd, name):
+    job, sql = CASES[name]
+    assert_same(job(spark, odd), odd, sql)
