@@ -28,6 +28,8 @@ END_ID = 0
 #: Weights of tokens, document slots and attention cost in the residual norm.
 WEIGHTS = (1.0, 0.01, 0.01)
 BUCKET_PIECES = 10_000
+#: Letters up to here stay one letter when lower-cased.
+LAST_PLAIN_LETTER = "\u00ff"
 
 
 class Placement(NamedTuple):
@@ -115,9 +117,19 @@ def _word_ids(tokenizer_file: str) -> WordMemo:
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
 
-    def ids(words: list[bytes]) -> Iterator[bytes]:
-        for encoded in tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False):
-            yield np.array(encoded.ids, dtype="<u4").tobytes()
+    def encoded(parts: list[str]) -> Iterator[bytes]:
+        for found in tokenizer.encode_batch_fast(parts, add_special_tokens=False):
+            yield np.array(found.ids, dtype="<u4").tobytes()
+
+    parts = WordMemo(encoded)
+
+    def ids(words: list[bytes]) -> list[bytes]:
+        texts = [w.decode() for w in words]
+        stems = [t.rstrip(".,") for t in texts]
+        # The tokenizer parts letters from punctuation, so a word and the mark after it are told apart.
+        stems = [s if s.isalpha() and max(s) <= LAST_PLAIN_LETTER else t for s, t in zip(stems, texts)]
+        ends = parts.lookup([t[len(s) :] for s, t in zip(stems, texts)])
+        return [a + b for a, b in zip(parts.lookup(stems), ends)]
 
     return WordMemo(ids)
 
@@ -137,7 +149,9 @@ def token_pieces(
         for batch in batches:
             rows: list[tuple[int, int, int, int, int]] = []
             for k, text in enumerate(batch.column("text").to_pylist()):
-                ids = b"".join(memo.lookup((text or "").encode().split())) + end
+                raw = (text or "").encode()
+                # The vocabulary is lower-case; only its special strings tell cases apart.
+                ids = b"".join(memo.lookup((raw if b"<|" in raw else raw.lower()).split())) + end
                 n = len(ids) // 4
                 for piece, start in enumerate(range(0, n, tokens)):
                     stop = min(start + tokens, n)
