@@ -24,6 +24,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Rows, or values in their arrays, up to which a stored table is sent to every executor (tens of MB).
+MAX_BROADCAST_VALUES = 1_000_000
+
+
+def join_side(table: DataFrame, values: str = "1") -> DataFrame:
+    """A ``stored`` table as the small side of a join with whole documents.
+
+    ``values`` is an SQL expression for the values in a row.  Up to ``MAX_BROADCAST_VALUES`` in total the table
+    is broadcast, so that texts aren't shuffled; a larger one leaves both sides to a sort-merge join.
+    """
+    total = table.agg(F.sum(F.expr(values))).first()[0] or 0
+    return F.broadcast(table) if total <= MAX_BROADCAST_VALUES else table
+
+
 def document_key() -> Column:
     """Identity of a row of documents: its id with a digest of its text.
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .corpus import document_key, stored
+from .corpus import document_key, join_side, stored
 from .words import BY_ALPHANUMERIC, hash_words, slices, window_hashes
 
 WINDOW_WORDS = 13
@@ -160,7 +160,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window_words:
     places = hits.where("window > 0").groupBy(F.struct("doc_id", "text_key").alias("key"))
     places = stored(places.agg(F.collect_set(F.struct("window", "position")).alias("hits")), "documents-with-hits")
     texts = documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text", document_key().alias("row_key"))
-    near = _extended(texts.join(places, texts.row_key == places.key).select("doc_id", "text_key", "text", "hits"))
+    own = F.col("row_key") == F.col("key")
+    near = _extended(texts.join(join_side(places, "1 + 2 * size(hits)"), own).select("doc_id", "text_key", "text", "hits"))
     same = near.distinct().join(items.select("window", "digest").distinct(), ["window", "digest"])
     found = stored(same.select(F.struct("doc_id", "text_key").alias("key"), "window", "start", "digest"), "shared-windows")
 
@@ -189,4 +190,4 @@ def remove_contaminated(documents: DataFrame, benchmark: DataFrame, window_words
     found = find_contamination(documents, benchmark, window_words)
     bad = stored(found.where("contaminated").select(F.col("row_key").alias("key")).distinct(), "contaminated")
     rows = documents.select(F.struct("*").alias("row"), document_key().alias("row_key"))
-    return rows.join(bad, rows.row_key == bad.key, "left_anti").select("row.*")
+    return rows.join(join_side(bad), F.col("row_key") == F.col("key"), "left_anti").select("row.*")

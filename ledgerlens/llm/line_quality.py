@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .corpus import document_key, stored
+from .corpus import document_key, join_side, stored
 from .words import BY_WHITE_SPACE, hash_words, slices, window_hashes
 
 SYMBOLS = b"#*$%&|<>"
@@ -185,7 +185,9 @@ def clean_documents(documents: DataFrame, **limits: float) -> DataFrame:
     """``documents`` without rejected rows and without common lines; ``n_chars`` follows the text."""
     verdicts = judge_documents(documents, **limits)
     actions = stored(
-        verdicts.where(~F.col("kept") | (F.size("removed_lines") > 0)).select("key", "kept", "removed_lines").dropDuplicates(["key"]),
+        verdicts.where(~F.col("kept") | (F.size("removed_lines") > 0))
+        .select("key", "kept", F.when(F.col("kept"), F.col("removed_lines")).otherwise(F.array().cast("array<int>")).alias("removed_lines"))
+        .distinct(),
         "quality-actions",
     )
     rows = documents.select(F.struct("*").alias("row"), document_key().alias("row_key"))
@@ -198,7 +200,7 @@ def clean_documents(documents: DataFrame, **limits: float) -> DataFrame:
     )
     text = F.when(F.size("removed_lines") > 0, rest).otherwise(F.col("row.text"))
     return (
-        rows.join(actions, rows.row_key == actions.key, "left")
+        rows.join(join_side(actions, "1 + size(removed_lines)"), F.col("row_key") == F.col("key"), "left")
         .where(F.coalesce("kept", F.lit(True)))
         .select("row", text.alias("clean_text"))
         .select(*(_updated(c) for c in documents.columns))

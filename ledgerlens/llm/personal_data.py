@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .corpus import document_key, stored
+from .corpus import stored
 
 KINDS = ("email", "ip", "card", "phone", "secret")
 BASE_KINDS = KINDS[:4]
@@ -179,20 +179,25 @@ def accepted_patterns(counted: list[tuple[str, int]]) -> set[str]:
     return {pattern for (pattern, _), p in zip(counted, chance) if p > 0.5}
 
 
+def _found_spans(documents: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Spans and candidates of every text, stored, and the candidate patterns taken for credentials."""
+    rows = documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    found = stored(rows.mapInArrow(_find, f"doc_id long, text_key long, {_SPANS}"), "private-spans")
+    # Patterns are eight digits of at most four values each, so their counts are a small table.
+    patterns = found.select(F.explode("candidates.pattern").alias("pattern")).groupBy("pattern").count()
+    return found, sorted(accepted_patterns(sorted(tuple(r) for r in patterns.collect())))
+
+
 def find_personal_data(documents: DataFrame) -> DataFrame:
     """doc_id, text_key and ``spans`` (start, kind, end) of personal data in every whole text.
 
     Kinds are numbers into ``KINDS``; offsets are code points, end exclusive; spans are sorted.  Spans of
     the four base kinds never depend on other documents.  NULL and empty texts have none.
     """
-    rows = documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    found = stored(rows.mapInArrow(_find, f"doc_id long, text_key long, {_SPANS}"), "private-spans")
-    # Patterns are eight digits of at most four values each, so their counts are a small table.
-    patterns = found.select(F.explode("candidates.pattern").alias("pattern")).groupBy("pattern").count()
-    accepted = accepted_patterns(sorted(tuple(r) for r in patterns.collect()))
+    found, accepted = _found_spans(documents)
     secret = F.lit(KINDS.index("secret"))
     added = F.transform(
-        F.filter("candidates", lambda c: c["pattern"].isin(*sorted(accepted))),
+        F.filter("candidates", lambda c: c["pattern"].isin(*accepted)),
         lambda c: F.struct(c["start"].alias("start"), secret.alias("kind"), c["end"].alias("end")),
     )
     return found.select("doc_id", "text_key", F.array_sort(F.concat("spans", added)).alias("spans"))
@@ -204,36 +209,37 @@ def span_text(spans: str | F.Column) -> F.Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])), ",")
 
 
-def _redacted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = []
-        for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
-            parts, done = [], 0
-            for span in spans:
-                if span["start"] >= done:
-                    parts += [text[done : span["start"]], f"<{KINDS[span['kind']].upper()}>"]
-                done = max(done, span["end"])
-            texts.append("".join([*parts, text[done:]]))
-        yield pa.RecordBatch.from_arrays(
-            [*(batch.column(c) for c in ("doc_id", "text_key")), pa.array(texts, pa.string())],
-            names=["doc_id", "text_key", "clean_text"],
-        )
+def redact(text: str, accepted: set[str]) -> str:
+    """``text`` with the kind, such as ``<EMAIL>``, in place of each span; overlapping spans count as one."""
+    spans = base_spans(text)
+    for c in _candidates(text, sorted(spans, key=lambda x: x[2])):
+        if c["pattern"] in accepted:
+            spans.append((c["start"], KINDS.index("secret"), c["end"]))
+    parts, done = [], 0
+    for start, kind, end in sorted(spans):
+        if start >= done:
+            parts += [text[done:start], f"<{KINDS[kind].upper()}>"]
+        done = max(done, end)
+    return "".join([*parts, text[done:]])
 
 
 def redact_documents(documents: DataFrame) -> DataFrame:
-    """``documents`` with each span of personal data replaced by its kind, such as ``<EMAIL>``.
+    """``documents`` with the kind, such as ``<EMAIL>``, in place of each span of personal data.
 
-    Rows and other columns stay; ``n_chars`` follows the text.  Overlapping spans are replaced together,
-    under the kind of the first.
+    Rows and other columns stay; ``n_chars`` follows the text.  Texts are read twice, to train the
+    classifier and to redact, and never shuffled.
     """
-    found = find_personal_data(documents).where(F.size("spans") > 0)
-    spans = stored(found.select(F.struct("doc_id", "text_key").alias("key"), "spans").dropDuplicates(["key"]), "spans-to-redact")
-    rows = documents.select("doc_id", "text", document_key().alias("row_key")).join(spans, F.col("row_key") == F.col("key"))
-    rows = rows.select("doc_id", F.col("key.text_key").alias("text_key"), "text", "spans").dropDuplicates(["doc_id", "text_key"])
-    clean = stored(rows.mapInArrow(_redacted, "doc_id long, text_key long, clean_text string"), "redacted-texts")
-    clean = clean.select(F.struct("doc_id", "text_key").alias("key"), "clean_text")
-    whole = documents.select(F.struct("*").alias("row"), document_key().alias("row_key"))
-    text = F.coalesce("clean_text", "row.text")
-    changed = {"text": text, "n_chars": F.when(F.col("clean_text").isNotNull(), F.length("clean_text").cast("long")).otherwise(F.col("row.n_chars")) if "n_chars" in documents.columns else None}
-    joined = whole.join(clean, whole.row_key == clean.key, "left")
-    return joined.select(*(changed.get(c, F.col("row").getField(c)).alias(c) for c in documents.columns))
+    accepted = set(_found_spans(documents)[1])
+    at = documents.columns.index("text")
+    length = documents.columns.index("n_chars") if "n_chars" in documents.columns else None
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [t if t is None else redact(t, accepted) for t in batch.column(at).to_pylist()]
+            columns = list(batch.columns)
+            columns[at] = pa.array(texts, columns[at].type)
+            if length is not None:
+                columns[length] = pa.array([t if t is None else len(t) for t in texts], columns[length].type)
+            yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names)
+
+    return documents.mapInArrow(run, documents.schema)

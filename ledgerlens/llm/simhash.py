@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components
-from .corpus import document_key, stored
+from .corpus import document_key, join_side, stored
 
 BITS = 64
 SHINGLE_WORDS = 4
@@ -213,9 +213,14 @@ def keep_one_per_group(documents: DataFrame, **settings: int) -> DataFrame:
     repeat in full leave one row; only those are shuffled with their texts.
     """
     found = near_duplicates(documents, **settings)
-    copies = found.groupBy("group", F.struct("doc_id", "text_key").alias("key")).agg(F.count("*").alias("copies"))
-    first = stored(copies.groupBy("group").agg(F.min(F.struct("key", "copies")).alias("first")).select("first.*"), "first-of-group")
+    keys = found.groupBy("group", F.struct("doc_id", "text_key").alias("key")).agg(F.count("*").alias("copies"))
+    keys = stored(keys, "near-duplicate-keys")
+    first = keys.groupBy("group").agg(F.min("key").alias("first"))
+    later = stored(keys.join(first, "group").where("key != first").select("key"), "later-in-group")
+    copied = stored(keys.where("copies > 1").select("key"), "repeated-rows")
     rows = documents.select(F.struct("*").alias("row"), document_key().alias("row_key"))
-    single = rows.join(first.where("copies = 1"), rows.row_key == F.col("key"), "left_semi")
-    repeated = rows.join(first.where("copies > 1"), rows.row_key == F.col("key"), "left_semi").dropDuplicates(["row_key"])
-    return single.unionAll(repeated).select("row.*")
+    own = F.col("row_key") == F.col("key")
+    kept = rows.join(join_side(later), own, "left_anti")
+    copied = join_side(copied)
+    repeated = kept.join(copied, own, "left_semi").dropDuplicates(["row_key"])
+    return kept.join(copied, own, "left_anti").unionAll(repeated).select("row.*")
