@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import run_id
 from .corpus import stored
 from .memo import WordMemo
 
@@ -161,12 +162,23 @@ def learn_pieces(
     return languages, pieces
 
 
-def _word_table(languages: list[str], pieces: Pieces) -> WordMemo:
-    longest = max(map(len, pieces), default=1)
-    return WordMemo(
-        lambda words: [word_scores(SPACE + w, pieces, longest, len(languages)) if any(map(str.isalpha, w)) else None for w in words],
-        limit=300_000,
-    )
+#: The word scores of the model in use, kept by a Python worker from one task to the next.
+_tables: dict[str, WordMemo] = {}
+
+
+def _word_table(name: str, languages: int, pieces: Pieces) -> WordMemo:
+    """Scores of words under model ``name`` as 64-bit floats, one per language; none without a letter."""
+    if name not in _tables:
+        longest = max(map(len, pieces), default=1)
+
+        def scores(words: list[str]) -> Iterator[bytes]:
+            for word in words:
+                known = languages and any(map(str.isalpha, word))
+                yield np.array(word_scores(SPACE + word, pieces, longest, languages)).tobytes() if known else b""
+
+        _tables.clear()
+        _tables[name] = WordMemo(scores)
+    return _tables[name]
 
 
 def identify_languages(
@@ -179,19 +191,19 @@ def identify_languages(
     TOKENIZER_DIR).
     """
     languages, pieces = learn_pieces(labelled, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], model))
-    shared = documents.sparkSession.sparkContext.broadcast(pieces)
+    shared, name = documents.sparkSession.sparkContext.broadcast(pieces), run_id()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _word_table(languages, shared.value)
+        table = _word_table(name, len(languages), shared.value)
         for batch in batches:
             names, scores = [], []
             for text in batch.column("text").to_pylist():
-                found = [s for s in table.lookup(_WORDS.findall((text or "").lower())) if s]
-                if not found or not languages:
+                found = b"".join(table.lookup(_WORDS.findall((text or "").lower())))
+                if not found:
                     names.append(UNDETERMINED)
                     scores.append(0.0)
                     continue
-                total = np.sum(np.array(found), axis=0)
+                total = np.frombuffer(found).reshape(-1, len(languages)).sum(axis=0)
                 best = int(total.argmax())
                 names.append(languages[best])
                 scores.append(float(1 / np.exp(np.maximum(total - total[best], -700)).sum()))

@@ -86,8 +86,8 @@ def _bit_statistics(distinct: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
     both = np.zeros((BITS, BITS))
     for i, j, n in rows:
         both[i, j] = n
-    total = distinct.count()
-    share = both / max(total, 1)
+    total = max(distinct.count(), 1)
+    share = both / total
     p = np.diag(share)
     spread = np.sqrt(np.maximum(p * (1 - p), 1e-12))
     return total, 2 * p * (1 - p), np.abs(share - np.outer(p, p)) / np.outer(spread, spread)
