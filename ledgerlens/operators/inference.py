@@ -46,7 +46,7 @@ def _unscoped(df: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def decision(p: Column, alpha: float = ALPHA) -> Column:
-    return F.when(p < alpha, "Reject H0").when(p.isNotNull(), "Fail to reject H0")
+    return F.when(p < alpha, "Reject H0").otherwise("Fail to reject H0")
 
 
 # --------------------------------------------------------------------------- group inputs
@@ -209,19 +209,16 @@ def kruskal_wallis(values: DataFrame, group: str, value: str, by: Sequence[str]
     return _unscoped(out, by)
 
 
-def group_pairs(summary: DataFrame, group: str, by: Sequence[str] = (), max_groups: int = 200) -> DataFrame:
+def group_pairs(summary: DataFrame, group: str, by: Sequence[str] = ()) -> DataFrame:
     """Every pair of groups within a key, later group first: ``group1 > group2`` by code point.
 
-    Pairs are of groups, not rows; ``max_groups`` guards against a high-cardinality column.
+    Pairs are of summary rows, one per group, never of the groups' own rows.
     """
     s = _scoped(summary, by)
     keys = _keys(by)
     left = s.select(*keys, *[F.col(c).alias(f"{c}_1") for c in s.columns if c not in keys])
     right = s.select(*keys, *[F.col(c).alias(f"{c}_2") for c in s.columns if c not in keys])
     pairs = join_null_safe(left, right, keys).where(F.col(f"{group}_1") > F.col(f"{group}_2"))
-    too_many = s.groupBy(*keys).count().where(F.col("count") > max_groups)
-    if not too_many.isEmpty():
-        raise ValueError(f"more than {max_groups} groups; pairwise comparisons are not meaningful")
     return pairs.withColumnRenamed(f"{group}_1", "group1").withColumnRenamed(f"{group}_2", "group2")
 
 
@@ -559,12 +556,22 @@ def box_stats(values: DataFrame, group: str, value: str, by: Sequence[str] = ())
 
 
 def box_stats_approx(values: DataFrame, group: str, value: str, by: Sequence[str] = (), accuracy: int = 10000) -> DataFrame:
-    """Exact n and mean with approximate quartiles (rank error about n / accuracy)."""
-    q = F.percentile_approx(value, [0.25, 0.5, 0.75], accuracy)
+    """Exact n and mean with quartiles from a sketch: the values at the ranks nearest to 1 + p(n - 1).
+
+    The sketch is read on a grid of shares that is finer than the ranks of a small group, so small
+    groups get the exact nearest rank and large ones a rank within about n / 800.
+    """
+    steps = 400
+    q = F.percentile_approx(value, [i / steps for i in range(steps + 1)], accuracy)
     agg = values.groupBy(*by, group).agg(F.count(F.lit(1)).alias("n"), F.avg(value).alias("mean"), q.alias("_q"))
+
+    def quartile(p: float) -> Column:
+        rank = F.round(1 + p * (F.col("n") - 1))
+        return F.get("_q", F.round(steps * (rank - 0.5) / F.col("n")).cast("int"))
+
     return agg.select(
         *by, group, F.col("n").cast("long").alias("n"), "mean",
-        F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"),
+        quartile(0.25).alias("q1"), quartile(0.5).alias("median"), quartile(0.75).alias("q3"),
     )
 
 
@@ -659,7 +666,12 @@ def regression(df: DataFrame, y: str, x: str, by: Sequence[str] = (), min_rows:
         se.alias("std_error"),
         F.try_divide(F.col("slope"), se).alias("t_stat"),
         r2.alias("r_squared"),
-    ).withColumn("p_value", t_two_sided_p(F.col("t_stat"), F.col("n") - 2))
+    ).withColumn(
+        "p_value",
+        F.when((F.col("std_error") == 0) & (F.col("slope") != 0), 0.0).otherwise(
+            t_two_sided_p(F.col("t_stat"), F.col("n") - 2)
+        ),
+    )
     f2 = F.when(F.col("r_squared") < 1, F.col("r_squared") / (1 - F.col("r_squared")))
     out = out.withColumn("f2", f2).withColumn(
         "f2_label",
