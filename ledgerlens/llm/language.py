@@ -35,6 +35,10 @@ ROUNDS = 3
 FLOOR = 1e-7
 _WORDS = re.compile(r"[^\W\d_]+")
 _TINY = 1e-200
+#: Likelihoods of shorter words can't leave the range of floats.
+LONG_WORD = 30
+#: Texts whose words are looked up together.
+TEXTS_AT_ONCE = 200
 
 Pieces = dict[str, tuple[float, ...]]
 
@@ -162,22 +166,49 @@ def learn_pieces(
     return languages, pieces
 
 
+class PieceModel:
+    """Scores many words at once: words of one length take each step of the forward pass together."""
+
+    def __init__(self, languages: int, pieces: Pieces) -> None:
+        self.languages, self.pieces = languages, pieces
+        self.longest = max(map(len, pieces), default=1)
+        self.rows = {piece: row for row, piece in enumerate(pieces, 2)}
+        # Row 0 is no piece, row 1 a character that is none.
+        self.chances = np.array([(0.0,) * languages, (FLOOR,) * languages, *pieces.values()])
+
+    def scores(self, words: list[str]) -> list[bytes]:
+        """Log-likelihoods of each word as 64-bit floats, one per language; none without a letter."""
+        found = dict.fromkeys(words, b"")
+        by_length: dict[int, list[str]] = {}
+        for word in words if self.languages else ():
+            if len(word) >= LONG_WORD:
+                own = word_scores(SPACE + word, self.pieces, self.longest, self.languages)
+                found[word] = np.array(own).tobytes() if any(map(str.isalpha, word)) else b""
+            elif any(map(str.isalpha, word)):
+                by_length.setdefault(len(word), []).append(word)
+        for same in by_length.values():
+            found.update(zip(same, (row.tobytes() for row in self._forward([SPACE + w for w in same]))))
+        return [found[w] for w in words]
+
+    def _forward(self, words: list[str]) -> np.ndarray:
+        reached = np.zeros((len(words[0]) + 1, len(words), self.languages))
+        reached[0] = 1.0
+        row = self.rows.get
+        for end in range(1, len(reached)):
+            for start in range(max(0, end - self.longest), end):
+                none = int(start == end - 1)
+                reached[end] += reached[start] * self.chances[[row(w[start:end], none) for w in words]]
+        return np.log(reached[-1])
+
+
 #: The word scores of the model in use, kept by a Python worker from one task to the next.
 _tables: dict[str, WordMemo] = {}
 
 
 def _word_table(name: str, languages: int, pieces: Pieces) -> WordMemo:
-    """Scores of words under model ``name`` as 64-bit floats, one per language; none without a letter."""
     if name not in _tables:
-        longest = max(map(len, pieces), default=1)
-
-        def scores(words: list[str]) -> Iterator[bytes]:
-            for word in words:
-                known = languages and any(map(str.isalpha, word))
-                yield np.array(word_scores(SPACE + word, pieces, longest, languages)).tobytes() if known else b""
-
         _tables.clear()
-        _tables[name] = WordMemo(scores)
+        _tables[name] = WordMemo(PieceModel(languages, pieces).scores)
     return _tables[name]
 
 
@@ -197,16 +228,22 @@ def identify_languages(
         table = _word_table(name, len(languages), shared.value)
         for batch in batches:
             names, scores = [], []
-            for text in batch.column("text").to_pylist():
-                found = b"".join(table.lookup(_WORDS.findall((text or "").lower())))
-                if not found:
-                    names.append(UNDETERMINED)
-                    scores.append(0.0)
-                    continue
-                total = np.frombuffer(found).reshape(-1, len(languages)).sum(axis=0)
-                best = int(total.argmax())
-                names.append(languages[best])
-                scores.append(float(1 / np.exp(np.maximum(total - total[best], -700)).sum()))
+            texts = batch.column("text").to_pylist()
+            for first in range(0, len(texts), TEXTS_AT_ONCE):
+                words = [_WORDS.findall((t or "").lower()) for t in texts[first : first + TEXTS_AT_ONCE]]
+                found = table.lookup([w for own in words for w in own])
+                end = 0
+                for own in words:
+                    start, end = end, end + len(own)
+                    rows = np.frombuffer(b"".join(found[start:end])).reshape(-1, max(len(languages), 1))
+                    if not len(rows):
+                        names.append(UNDETERMINED)
+                        scores.append(0.0)
+                        continue
+                    total = rows.sum(axis=0)
+                    best = int(total.argmax())
+                    names.append(languages[best])
+                    scores.append(float(1 / np.exp(np.maximum(total - total[best], -700)).sum()))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(names, pa.string()), pa.array(scores, pa.float64())],
                 names=["doc_id", "lang_pred", "score"],

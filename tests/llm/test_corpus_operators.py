@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.chat_format import canonical_turns, escape, format_conversations, read_back, unescape
 from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.decontamination import find_contamination, remove_contaminated
-from ledgerlens.llm.language import identify_languages
+from ledgerlens.llm.language import PieceModel, identify_languages, word_scores
 from ledgerlens.llm.license_match import match_licenses
 from ledgerlens.llm.license_texts import LICENSE_TEXTS
 from ledgerlens.llm.line_dedup import remove_repeated_units, repeated_units
@@ -233,6 +233,15 @@ def test_token_counts(documents, texts):
             assert r.n_tokens == len(model.encode(texts[r.doc_id] or "")), r.doc_id
 
 
+def test_word_scores_sum_over_all_segmentations():
+    pieces = {"▁a": (0.5, 0.1), "b": (0.2, 0.3), "▁ab": (0.1, 0.4), "a": (0.2, 0.2)}
+    (found,) = PieceModel(2, pieces).scores(["ab"])
+    assert np.allclose(np.exp(np.frombuffer(found)), [0.5 * 0.2 + 0.1 + 1e-7 * 0.2 * 0.2, 0.1 * 0.3 + 0.4 + 1e-7 * 0.2 * 0.3])
+    words = ["ab", "baab", "xay", "a" * 29]
+    for word, row in zip(words, PieceModel(2, pieces).scores(words)):
+        assert np.allclose(np.frombuffer(row), word_scores("▁" + word, pieces, 3, 2))
+
+
 @needs_tokenizers
 def test_language_accuracy_on_held_out_documents(spark, sf001, nothing):
     table = spark.read.parquet(f"{sf001}/documents.parquet")
