@@ -13,15 +13,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+#: Rows that Python functions get at once: whole texts are long, and each task holds a few copies of a batch.
+BATCH_ROWS = 1_000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder below the shared work folder and read it back.
 
     Later passes then start from the written table: a lost executor costs one re-read, and the
-    optimizer knows the table's size when it chooses a join.
+    optimizer knows the table's size when it chooses a join.  While it is written, Python functions get
+    ``BATCH_ROWS`` rows at a time; the session's own setting returns afterwards.
     """
-    path = work_path(df.sparkSession, "corpus", f"{name}-{run_id()}")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = work_path(spark, "corpus", f"{name}-{run_id()}")
+    usual = spark.conf.get(_BATCH_SETTING)
+    spark.conf.set(_BATCH_SETTING, BATCH_ROWS)
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_BATCH_SETTING, usual)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 #: Rows, or values in their arrays, up to which a stored table is sent to every executor (tens of MB).

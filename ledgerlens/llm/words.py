@@ -6,7 +6,8 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-SLICE_BYTES = 1 << 20
+#: Text bytes hashed together; the arrays for them take about 50 times as much.
+SLICE_BYTES = 1 << 18
 
 _WHITE_SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
 _LOWER = bytes(range(256)).lower()
