@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .corpus import document_key, join_side, stored
+from .memo import forget_words
 from .words import BY_WHITE_SPACE, hash_words, slices, window_hashes
 
 SYMBOLS = b"#*$%&|<>"
@@ -71,6 +72,7 @@ def _line_statistics(text: str) -> tuple[int, list[int], list[int]]:
 
 
 def _statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    forget_words()
     for batch in batches:
         texts = [t or "" for t in batch.column("text").to_pylist()]
         raw = [t.encode() for t in texts]

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from typing import Any
+from weakref import WeakSet
+
+_in_use: WeakSet[WordMemo] = WeakSet()
 
 
 class WordMemo:
@@ -14,6 +17,7 @@ class WordMemo:
 
     def __init__(self, compute: Callable[[list[Any]], Iterable[Any]], limit: int = 600_000) -> None:
         self.compute, self.limit, self.values = compute, limit, {}
+        _in_use.add(self)
 
     def lookup(self, words: list[Any]) -> list[Any]:
         values = self.values
@@ -25,3 +29,9 @@ class WordMemo:
             new = list(new)
             values.update(zip(new, self.compute(new)))
         return [values[w] for w in words]
+
+
+def forget_words() -> None:
+    """Empty this worker's memos, which an earlier job may have filled, before a job that needs none."""
+    for memo in _in_use:
+        memo.values.clear()

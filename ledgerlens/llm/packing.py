@@ -117,18 +117,17 @@ def _word_ids(tokenizer_file: str) -> WordMemo:
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
 
-    def encoded(parts: list[str]) -> Iterator[bytes]:
-        for found in tokenizer.encode_batch_fast(parts, add_special_tokens=False):
+    def encoded(parts: list[bytes]) -> Iterator[bytes]:
+        for found in tokenizer.encode_batch_fast([p.decode() for p in parts], add_special_tokens=False):
             yield np.array(found.ids, dtype="<u4").tobytes()
 
     parts = WordMemo(encoded)
 
     def ids(words: list[bytes]) -> list[bytes]:
-        texts = [w.decode() for w in words]
-        stems = [t.rstrip(".,") for t in texts]
+        stems = [w.rstrip(b".,") for w in words]
         # The tokenizer parts letters from punctuation, so a word and the mark after it are told apart.
-        stems = [s if s.isalpha() and max(s) <= LAST_PLAIN_LETTER else t for s, t in zip(stems, texts)]
-        ends = parts.lookup([t[len(s) :] for s, t in zip(stems, texts)])
+        stems = [s if (t := s.decode()).isalpha() and max(t) <= LAST_PLAIN_LETTER else w for s, w in zip(stems, words)]
+        ends = parts.lookup([w[len(s) :] for s, w in zip(stems, words)])
         return [a + b for a, b in zip(parts.lookup(stems), ends)]
 
     return WordMemo(ids)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from .components import connected_components
 from .corpus import document_key, join_side, stored
+from .memo import forget_words
 
 BITS = 64
 SHINGLE_WORDS = 4
@@ -56,6 +57,7 @@ def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_words()
         for batch in batches:
             values = [_fingerprint(t, shingle_words) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
