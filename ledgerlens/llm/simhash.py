@@ -217,7 +217,8 @@ def keep_one_per_group(documents: DataFrame, **settings: int) -> DataFrame:
     found = near_duplicates(documents, **settings)
     keys = found.groupBy("group", F.struct("doc_id", "text_key").alias("key")).agg(F.count("*").alias("copies"))
     keys = stored(keys, "near-duplicate-keys")
-    first = keys.groupBy("group").agg(F.min("key").alias("first"))
+    first = keys.groupBy("group").agg(F.min("key").alias("first"), F.count("*").alias("keys")).where("keys > 1")
+    first = join_side(stored(first.select("group", "first"), "first-in-group"))
     later = stored(keys.join(first, "group").where("key != first").select("key"), "later-in-group")
     copied = stored(keys.where("copies > 1").select("key"), "repeated-rows")
     rows = documents.select(F.struct("*").alias("row"), document_key().alias("row_key"))
