@@ -19,7 +19,7 @@ from ledgerlens.llm.license_texts import LICENSE_TEXTS
 from ledgerlens.llm.line_dedup import remove_repeated_units, repeated_units
 from ledgerlens.llm.line_quality import clean_documents, judge_documents
 from ledgerlens.llm.packing import pack_documents, plan_sequences
-from ledgerlens.llm.personal_data import find_personal_data, redact_documents, span_text
+from ledgerlens.llm.personal_data import base_spans, find_personal_data, redact_documents, span_text
 from ledgerlens.llm.simhash import keep_one_per_group, linked_fingerprints, near_duplicates
 from ledgerlens.llm.token_counts import token_counts
 
@@ -151,6 +151,12 @@ def test_personal_data(documents, texts):
     assert clean[4] is None and clean[8] == texts[8]
 
 
+def test_addresses_with_many_leading_zeros():
+    zeros = "0" * 5_000
+    assert base_spans(f"{zeros}10.1.2.3") == [(0, 1, 5_008)]
+    assert base_spans(f"{zeros}999.1.2.3") == []
+
+
 def test_repeated_passages(documents, nothing, texts):
     found = {r.doc_id for r in repeated_units(documents).collect()}
     assert found == {2, 9}
