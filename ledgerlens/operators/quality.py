@@ -8,6 +8,7 @@ which variables to transform or drop.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -44,11 +45,6 @@ FEATURE_CLUSTER_VARIABLES = (
     "active_products",
 )
 
-INF = float("inf")
-
-
-def is_finite(c: Column) -> Column:
-    return ~F.isnan(c) & (F.abs(c) != F.lit(INF))
 
 
 def parse_numeric(df: DataFrame, columns: Sequence[str], key: str = "customer_id") -> DataFrame:
@@ -195,37 +191,32 @@ def skewness_comparison(df: DataFrame, columns: Sequence[str], threshold: float
     return after.select(F.inline(F.array(*rows)))
 
 
-def to_long(df: DataFrame, columns: Sequence[str], key: str = "customer_id") -> DataFrame:
-    """``key, variable, value`` rows from wide numeric columns."""
-    return df.select(
-        key,
-        F.inline(F.array(*[F.struct(F.lit(c).alias("variable"), F.col(c).cast("double").alias("value")) for c in columns])),
-    )
+def to_long(df: DataFrame, columns: Sequence[str], key: str = "customer_id", value: str = "value") -> DataFrame:
+    """``key, variable`` and ``value`` rows from wide numeric columns; no columns give no rows."""
+    cells = [F.struct(F.lit(c).alias("variable"), F.col(c).cast("double").alias(value)) for c in columns]
+    return df.select(key, F.inline(F.array(*cells).cast(f"array<struct<variable:string,{value}:double>>")))
 
 
-def drop_degenerate(long: DataFrame, key: str = "customer_id") -> DataFrame:
-    """Drop variables whose sample sd is zero or not finite, then rows with a non-finite value left.
+def usable_variables(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float, float]]:
+    """Mean and sample sd of every column whose sd is positive and finite, in the given order.
 
-    Works on long rows ``key, variable, value``; a single NaN or infinity makes a variable's sd
-    non-finite and so removes the variable.  Variable statistics are one small table, so the
-    joins against it are broadcast by the planner.
+    A single NaN or infinity makes a column's sd non-finite, so the columns left hold finite values
+    only.  All statistics come from one row.
     """
-    sd = long.groupBy("variable").agg(F.stddev_samp("value").alias("sd"))
-    kept_vars = sd.where(is_finite(F.col("sd")) & (F.col("sd") > 0)).select("variable")
-    kept = long.join(kept_vars, "variable", "left_semi")
-    bad_rows = kept.where(~is_finite(F.col("value"))).select(key).distinct()
-    return kept.join(bad_rows, key, "left_anti").select(key, "variable", "value")
+    stats = df.agg(
+        *(F.avg(F.col(c).cast("double")).alias(f"mean_{c}") for c in columns),
+        *(F.stddev_samp(F.col(c).cast("double")).alias(f"sd_{c}") for c in columns),
+    ).first()
+    found = {c: (stats[f"mean_{c}"], stats[f"sd_{c}"]) for c in columns}
+    return {c: (mean, sd) for c, (mean, sd) in found.items() if sd is not None and math.isfinite(sd) and sd > 0}
 
 
-def standardize_long(long: DataFrame, key: str = "customer_id") -> DataFrame:
-    """z = (x − mean) / sample sd per variable, after ``drop_degenerate``."""
-    kept = drop_degenerate(long, key)
-    stats = kept.groupBy("variable").agg(F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd"))
-    return kept.join(stats, "variable").select(key, "variable", ((F.col("value") - F.col("mean")) / F.col("sd")).alias("z"))
+def drop_degenerate(df: DataFrame, columns: Sequence[str], key: str = "customer_id") -> DataFrame:
+    """``key`` and those of ``columns`` that vary and are finite, as doubles."""
+    return df.select(key, *(F.col(c).cast("double").alias(c) for c in usable_variables(df, columns)))
 
 
-def to_wide(long: DataFrame, variables: Sequence[str], value: str = "z", key: str = "customer_id") -> DataFrame:
-    """Back to one row per key with one column per listed variable (NULL when absent)."""
-    return long.groupBy(key).agg(
-        *[F.max(F.when(F.col("variable") == v, F.col(value))).alias(v) for v in variables]
-    )
+def standardize(df: DataFrame, columns: Sequence[str], key: str = "customer_id") -> DataFrame:
+    """``key`` and z = (x − mean) / sample sd of the columns that ``drop_degenerate`` keeps."""
+    stats = usable_variables(df, columns).items()
+    return df.select(key, *(((F.col(c).cast("double") - F.lit(mean)) / F.lit(sd)).alias(c) for c, (mean, sd) in stats))

@@ -22,8 +22,6 @@ from pyspark.sql import types as T
 from ..session import materialize
 from .sampling import hash_sample
 
-SEED_SAMPLE_ROWS = 5000
-
 
 # --------------------------------------------------------------------------- matrix
 
@@ -37,29 +35,57 @@ def persist_matrix(matrix: DataFrame) -> DataFrame:
 
     Iterative fits re-read it once per iteration; checkpointing cuts the lineage back to the
     raw tables, so a lost executor re-reads the checkpoint instead of recomputing the features.
-    The rows are spread over at least the cluster's parallelism first (never fewer partitions
-    than they already have), because each pass is CPU-bound work per row and candidate.
+    The rows are spread over the cluster's parallelism first, because each pass is CPU-bound work
+    per row and candidate.
     """
-    parts = max(matrix.sparkSession.sparkContext.defaultParallelism, matrix.rdd.getNumPartitions())
-    return materialize(matrix.repartition(parts))
+    return materialize(matrix.repartition(matrix.sparkSession.sparkContext.defaultParallelism))
 
 
-def _sample_rows(matrix: DataFrame, key: str, seed: int, n: int = SEED_SAMPLE_ROWS) -> np.ndarray:
-    rows = hash_sample(matrix, key, n, seed).select("features").collect()
-    return np.array([r[0] for r in rows], dtype=float)
+def _waits(row_keys: np.ndarray, salt: int) -> np.ndarray:
+    """One exponential waiting time per row, fixed by its key and ``salt`` whatever its partition."""
+    x = row_keys ^ np.uint64(salt)
+    for factor in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
+        x = (x ^ (x >> np.uint64(31))) * np.uint64(factor)
+    return -np.log(((x >> np.uint64(11)) + np.uint64(1)).astype(float) / float(1 << 53))
 
 
-def kmeans_pp(points: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
-    """k-means++ seeding on a (bounded) sample of points."""
-    n = points.shape[0]
-    centres = [points[rng.integers(n)]]
-    d2 = ((points - centres[0]) ** 2).sum(axis=1)
-    for _ in range(1, k):
-        total = d2.sum()
-        idx = rng.integers(n) if total <= 0 else rng.choice(n, p=d2 / total)
-        centres.append(points[idx])
-        d2 = np.minimum(d2, ((points - points[idx]) ** 2).sum(axis=1))
-    return np.array(centres)
+def spread_centres(matrix: DataFrame, starts: Sequence[tuple[int, int]], seed: int, key: str = "customer_id") -> list[np.ndarray]:
+    """k-means++ centres for every ``(k, start)``, drawn from all rows in one pass per centre.
+
+    A row waits for an exponential time divided by its squared distance to the centres so far, and the
+    first to arrive is the next centre: a draw in proportion to that distance.  Each task returns only
+    its first arrival per start.  With fewer distinct rows than ``k``, centres repeat.
+    """
+    rows = matrix.select(F.xxhash64(key).alias("row_key"), "features")
+    found: list[list[list[float]]] = [[] for _ in starts]
+    for step in range(max(k for k, _ in starts)):
+        active = [i for i, (k, _) in enumerate(starts) if step < k]
+        salts = [int(np.random.default_rng([seed, *starts[i], step]).integers(1 << 63)) for i in active]
+        chosen = [np.array(found[i]) for i in active]
+
+        def first_arrivals(batches):
+            for pdf in batches:
+                if pdf.empty:
+                    continue
+                x = np.array(pdf["features"].tolist(), dtype=float)
+                row_keys = pdf["row_key"].to_numpy().view(np.uint64)
+                best = []
+                for i, salt, centres in zip(active, salts, chosen):
+                    wait = _waits(row_keys, salt)
+                    if len(centres):
+                        d2 = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2).min(axis=1)
+                        wait = np.divide(wait, d2, out=np.full(len(x), np.inf), where=d2 > 0)
+                    at = int(wait.argmin())
+                    best.append((i, float(wait[at]), x[at].tolist()))
+                yield pd.DataFrame(best, columns=["i", "wait", "features"])
+
+        arrivals = rows.mapInPandas(first_arrivals, "i long, wait double, features array<double>")
+        first = arrivals.groupBy("i").agg(F.min(F.struct("wait", "features")).alias("first")).collect()
+        if not first:
+            raise ValueError("the feature matrix is empty")
+        for r in first:
+            found[r["i"]].append(list(r["first"]["features"]))
+    return [np.array(c) for c in found]
 
 
 # --------------------------------------------------------------------------- k-means
@@ -102,16 +128,10 @@ def kmeans_candidates(
     ``tol`` (relative), i.e. its assignment is a fixed point: every row is nearest to the mean
     of its own cluster.
     """
-    sample = _sample_rows(matrix, key, seed)
-    if sample.shape[0] == 0:
-        raise ValueError("the feature matrix is empty")
-    cands: list[KMeansResult] = []
-    for k in ks:
-        for s in range(starts):
-            rng = np.random.default_rng([seed, k, s])
-            kk = min(k, sample.shape[0])
-            cands.append(KMeansResult(k, kmeans_pp(sample, kk, rng), math.inf, np.zeros(kk), False, 0, s))
-    d = sample.shape[1]
+    runs = [(k, s) for k in ks for s in range(starts)]
+    seeds = spread_centres(matrix, runs, seed, key)
+    cands = [KMeansResult(k, c, math.inf, np.zeros(k), False, 0, s) for (k, s), c in zip(runs, seeds)]
+    d = seeds[0].shape[1]
     active = list(range(len(cands)))
     for it in range(max_iter + 1):
         stats = _lloyd_pass(matrix, [cands[i].centres for i in active], d)
@@ -188,18 +208,18 @@ def _lloyd_pass(matrix: DataFrame, centre_sets: list[np.ndarray], d: int):
 
 
 def best_candidate(cands: list[KMeansResult], k: int) -> KMeansResult:
-    """The cheapest valid candidate for ``k``: converged with no empty cluster, if any is."""
+    """The cheapest candidate for ``k`` without an empty cluster, if any is; it may need ``polish``."""
     pool = [c for c in cands if c.k == k]
-    valid = [c for c in pool if c.converged and (c.sizes > 0).all() and len(c.sizes) == k]
-    return min(valid or pool, key=lambda c: c.cost)
+    return min([c for c in pool if (c.sizes > 0).all()] or pool, key=lambda c: c.cost)
 
 
-def polish(matrix: DataFrame, result: KMeansResult, max_iter: int = 200) -> KMeansResult:
-    """Continue Lloyd iterations of one candidate until its assignment is a fixed point."""
-    if result.converged:
-        return result
+def polish(matrix: DataFrame, result: KMeansResult) -> KMeansResult:
+    """Continue Lloyd iterations of one candidate until its assignment is a fixed point.
+
+    Every iteration lowers the cost and there are finitely many assignments, so this ends.
+    """
     d = result.centres.shape[1]
-    for it in range(max_iter):
+    while not result.converged:
         counts, sums, cost = _lloyd_pass(matrix, [result.centres], d)[0]
         new = result.centres.copy()
         nonempty = counts > 0
@@ -208,8 +228,8 @@ def polish(matrix: DataFrame, result: KMeansResult, max_iter: int = 200) -> KMea
         result.cost, result.sizes = cost, counts
         if moved <= 1e-12:
             result.converged = True
-            break
-        result.centres = new
+        else:
+            result.centres = new
     return result
 
 
@@ -339,7 +359,7 @@ def clara_fit(
     return out, medoids, float(best["mean_dist"])
 
 
-def medoid_silhouette(labelled_matrix: DataFrame, medoids: np.ndarray) -> Column:
+def medoid_silhouette(medoids: np.ndarray) -> Column:
     """Mean of (b − a) / max(a, b) with a, b the distances to the nearest and second-nearest medoid."""
     lit = F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in medoids])
     d = F.transform(
@@ -353,22 +373,6 @@ def medoid_silhouette(labelled_matrix: DataFrame, medoids: np.ndarray) -> Column
     return F.avg(F.when(F.greatest(a, b) > 0, (b - a) / F.greatest(a, b)).otherwise(F.lit(0.0)))
 
 
-def sample_silhouette(points: np.ndarray, labels: np.ndarray) -> float:
-    """Mean silhouette width of labelled points (full pairwise distances; small samples only)."""
-    n = points.shape[0]
-    dist = np.sqrt(((points[:, None, :] - points[None, :, :]) ** 2).sum(axis=2))
-    widths = []
-    for i in range(n):
-        own = labels == labels[i]
-        if own.sum() <= 1:
-            widths.append(0.0)
-            continue
-        a = dist[i, own].sum() / (own.sum() - 1)
-        b = min(dist[i, labels == c].mean() for c in np.unique(labels) if c != labels[i])
-        widths.append((b - a) / max(a, b) if max(a, b) > 0 else 0.0)
-    return float(np.mean(widths))
-
-
 # --------------------------------------------------------------------------- Gaussian mixtures
 
 FAMILIES = ("EII", "VII", "EEI", "VVI", "EEE", "VVV")
@@ -492,14 +496,15 @@ def gmm_candidates(
 ) -> list[Mixture]:
     """EM for every (k, covariance family), all advanced in one pass per iteration.
 
-    Starts from k-means++ centres on a hash sample with the pooled covariance.
+    Starts from k-means++ centres with the covariance of all rows.
     """
-    sample = _sample_rows(matrix, key, seed)
-    d = sample.shape[1]
-    pooled = np.cov(sample.T).reshape(d, d) + 1e-6 * np.eye(d)
+    seeds = spread_centres(matrix, [(k, 0) for k in ks], seed, key)
+    d = seeds[0].shape[1]
+    whole = Mixture(1, "VVV", np.ones(1), np.zeros((1, d)), np.eye(d)[None])
+    _, nk, s1, s2, n = _em_pass(matrix, [whole], d)[0]
+    pooled = _m_step(whole, n, nk, s1, s2).covs[0]
     mixes = []
-    for k in ks:
-        centres = kmeans_pp(sample, k, np.random.default_rng([seed, k]))
+    for k, centres in zip(ks, seeds):
         for f in families:
             base = Mixture(k, f, np.full(k, 1.0 / k), centres.copy(), np.repeat(pooled[None], k, axis=0))
             mixes.append(base)

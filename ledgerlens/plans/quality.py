@@ -225,13 +225,15 @@ SKEWNESS_COMPARISON_SQL = (
 )
 
 
-def standardized_export_long(spark: SparkSession, data_dir: str) -> DataFrame:
-    return q.standardize_long(q.to_long(deskewed_export(spark, data_dir), VARS))
+def standardized_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deskewed variables that vary, scaled to mean 0 and sample sd 1, one row per customer."""
+    return q.standardize(deskewed_export(spark, data_dir), VARS)
 
 
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deskewed variables scaled to mean 0 and sample sd 1, degenerate ones dropped (long form)."""
-    return standardized_export_long(spark, data_dir)
+    scaled = standardized_export(spark, data_dir)
+    return q.to_long(scaled, scaled.columns[1:], value="z")
 
 
 _LONG_DESKEWED = "\nUNION ALL ".join(
@@ -252,7 +254,8 @@ SELECT l.customer_id, l.variable, (l.value - vs.m) / vs.sd AS z FROM long l JOIN
 def drop_degenerate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export's seven double variables without constant or non-finite ones (long form)."""
     df = q.complete_cases(distinct_export(spark, data_dir), EXPORT_DOUBLE_VARIABLES)
-    return q.drop_degenerate(q.to_long(df, EXPORT_DOUBLE_VARIABLES))
+    kept = q.drop_degenerate(df, EXPORT_DOUBLE_VARIABLES)
+    return q.to_long(kept, kept.columns[1:])
 
 
 _LONG_DOUBLES = "\nUNION ALL ".join(

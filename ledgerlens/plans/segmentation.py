@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from ..operators import quality as q
 from ..operators import segment as sg
 from ..session import dataset_key, work_path
 from .preparation import stored_table
-from .quality import distinct_export, standardized_export_long
+from .quality import distinct_export, standardized_export
 
 # The four behaviour variables segmented by default.
 SEGMENT_VARIABLES = (
@@ -27,23 +26,17 @@ PROFILE_ATTRIBUTES = ("gender", "income_bracket", "acquisition_channel", "custom
 SWEEP_KS = tuple(range(2, 9))
 
 
-def matrix_from_long(long: DataFrame, order: tuple[str, ...], key: str = "customer_id") -> DataFrame:
-    """``key, features`` rows from long standardized values, in the given variable order.
-
-    The kept variables (at most a handful of names) are read to fix the array layout.
-    """
-    kept = {r["variable"] for r in long.select("variable").distinct().collect()}
-    variables = [v for v in order if v in kept]
-    wide = q.to_wide(long, variables, "z", key)
-    return wide.select(key, sg.feature_array(variables).alias("features"))
+def feature_matrix(scaled: DataFrame, key: str = "customer_id") -> DataFrame:
+    """``key, features`` rows from standardized columns (checkpointed)."""
+    variables = [c for c in scaled.columns if c != key]
+    return sg.persist_matrix(scaled.select(key, sg.feature_array(variables).alias("features")))
 
 
 def behaviour_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Standardized behaviour variables of customers with all four present (checkpointed)."""
+    """Standardized behaviour variables of customers with all four present."""
     features = stored_table(spark, data_dir, "features")
     complete = q.complete_cases(features.select("customer_id", *SEGMENT_VARIABLES), SEGMENT_VARIABLES)
-    long = q.standardize_long(q.to_long(complete, SEGMENT_VARIABLES))
-    return sg.persist_matrix(matrix_from_long(long, SEGMENT_VARIABLES))
+    return feature_matrix(q.standardize(complete, SEGMENT_VARIABLES))
 
 
 def kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,8 +123,8 @@ def driver_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deskewed_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Standardized deskewed export variables of the complete set (checkpointed)."""
-    return sg.persist_matrix(matrix_from_long(standardized_export_long(spark, data_dir), q.EXPORT_CLUSTER_VARIABLES))
+    """Standardized deskewed export variables of the complete set."""
+    return feature_matrix(standardized_export(spark, data_dir))
 
 
 def segment_customers_deskewed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,26 +140,18 @@ def medoids_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silhouette_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean silhouette of CLARA for k = 2..8: on the winning sample and, scalably, on all rows.
+    """Mean silhouette width of k-medoids over all customers, for k = 2..8.
 
-    ``silhouette_sample`` is the classic width over the medoid search's best sample;
-    ``silhouette_medoid`` scores every customer by its distances to the nearest and second
-    nearest medoid, which needs one pass and no pairwise distances.
+    A customer's width compares its distances to the nearest and second nearest medoid, so one pass
+    per k scores every row without pairwise distances.
     """
     matrix = behaviour_matrix(spark, data_dir)
     rows = []
     for k in SWEEP_KS:
-        labels, medoids, mean_dist = sg.clara_fit(matrix, k=k, samples=5, seed=2022)
-        sample = sg.hash_sample(matrix, "customer_id", 40 + 2 * k, 2022).join(labels, "customer_id")
-        pts = sample.select("features", "cluster").collect()
-        width_sample = sg.sample_silhouette(
-            np.array([r["features"] for r in pts], dtype=float), np.array([r["cluster"] for r in pts])
-        )
-        width_all = matrix.agg(sg.medoid_silhouette(matrix, medoids).alias("s")).first()["s"]
-        rows.append((k, float(mean_dist), float(width_sample), float(width_all)))
-    return spark.createDataFrame(
-        rows, "k int, mean_dist_to_medoid double, silhouette_sample double, silhouette_medoid double"
-    )
+        _, medoids, mean_dist = sg.clara_fit(matrix, k=k, samples=5, seed=2022)
+        width = matrix.agg(sg.medoid_silhouette(medoids).alias("width")).first()["width"]
+        rows.append((k, float(mean_dist), float(width)))
+    return spark.createDataFrame(rows, "k int, mean_dist_to_medoid double, mean_silhouette double")
 
 
 GMM_KS = tuple(range(1, 7))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import profiles as pr
+from ledgerlens.operators import quality as q
 from ledgerlens.operators import segment as sg
 
 
@@ -43,6 +44,31 @@ def test_kmeans_recovers_planted_clusters_and_is_a_fixed_point(blobs):
     assert best.cost == pytest.approx(d2.min(axis=1).sum(), rel=1e-9)
 
 
+def test_any_row_can_become_a_centre_in_proportion_to_its_distance(spark):
+    rows = [(i, [0.0 if i % 2 else 1.0]) for i in range(1, 7_001)] + [(9_999, [1_000.0])]
+    matrix = spark.createDataFrame(rows, "customer_id long, features array<double>").repartition(5)
+    starts = [(2, s) for s in range(20)]
+    found = sg.spread_centres(matrix, starts, seed=3)
+    # The far row outweighs all others together by more than 100 to 1, so it is nearly always drawn second.
+    assert sum(1_000.0 in c for c in found) >= 18
+    assert {c[0, 0] for c in found} >= {0.0, 1.0}
+    again = sg.spread_centres(matrix.repartition(3), starts, seed=3)
+    assert all((a == b).all() for a, b in zip(found, again))
+
+
+def test_medoid_silhouette_of_hand_worked_rows(spark):
+    matrix = spark.createDataFrame([(1, [0.0]), (2, [1.0]), (3, [10.0])], "customer_id long, features array<double>")
+    width = matrix.agg(sg.medoid_silhouette(np.array([[0.0], [10.0]])).alias("w")).first().w
+    assert width == pytest.approx((1 + 8 / 9 + 1) / 3)
+
+
+def test_standardize_drops_constant_and_infinite_columns(spark):
+    rows = [(1, 1.0, 5.0, 1.0), (2, 2.0, 5.0, float("inf")), (3, 3.0, 5.0, 2.0)]
+    df = spark.createDataFrame(rows, "customer_id long, a double, b double, c double")
+    assert [tuple(r) for r in q.standardize(df, ["a", "b", "c"]).orderBy("customer_id").collect()] == [(1, -1.0), (2, 0.0), (3, 1.0)]
+    assert q.to_long(q.drop_degenerate(df, ["b"]), []).count() == 0
+
+
 def test_kmeans_sweep_sums_of_squares(blobs):
     sweep = sg.kmeans_sweep(blobs.select("customer_id", "features"), [2, 3, 4], starts=3).orderBy("k").toPandas()
     assert (sweep["tot_withinss"] + sweep["betweenss"]).to_numpy() == pytest.approx(sweep["totss"].to_numpy())
