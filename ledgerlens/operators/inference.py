@@ -430,6 +430,36 @@ def normality_by_group(
     return sample.select(*keys, value).groupBy(*keys).applyInPandas(test, schema)
 
 
+def normality_from_moments(
+    values: DataFrame, group: str, value: str, by: Sequence[str] = (), alpha: float = ALPHA
+) -> DataFrame:
+    """D'Agostino-Pearson test per group, from the skewness and kurtosis of all its rows.
+
+    Both are turned into standard normal scores, whose squares sum to ``statistic``.  A group passes at
+    p >= alpha.  Under eight rows or without spread the scores are NULL and the group fails.
+    """
+    m = values.groupBy(*by, group).agg(
+        F.count(F.lit(1)).alias("n_tested"), F.skewness(value).alias("_skew"), (F.kurtosis(value) + 3).alias("_kurt")
+    )
+    n = F.when(F.col("_skew").isNotNull() & (F.col("n_tested") >= 8), F.col("n_tested").cast("double"))
+
+    spread = 3 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))
+    w2 = F.sqrt(2 * (spread - 1)) - 1
+    scaled = F.col("_skew") * F.sqrt((n + 1) * (n + 3) / (6 * (n - 2))) / F.sqrt(2 / (w2 - 1))
+    skew_score = F.asinh(scaled) / F.sqrt(F.log(w2) / 2)
+
+    sd = F.sqrt(24 * n * (n - 2) * (n - 3) / ((n + 1) * (n + 1) * (n + 3) * (n + 5)))
+    x = (F.col("_kurt") - 3 * (n - 1) / (n + 1)) / sd
+    lean = 6 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * F.sqrt(6 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
+    a = 6 + 8 / lean * (2 / lean + F.sqrt(1 + 4 / (lean * lean)))
+    kurtosis_score = (1 - 2 / (9 * a) - F.cbrt((1 - 2 / a) / (1 + x * F.sqrt(2 / (a - 4))))) / F.sqrt(2 / (9 * a))
+
+    scores = m.select(*by, group, "n_tested", skew_score.alias("skewness_score"), kurtosis_score.alias("kurtosis_score"))
+    total = F.col("skewness_score") * F.col("skewness_score") + F.col("kurtosis_score") * F.col("kurtosis_score")
+    tested = scores.withColumn("statistic", total).withColumn("p_value", F.exp(-F.col("statistic") / 2))
+    return tested.withColumn("passes", F.coalesce(F.col("p_value") >= alpha, F.lit(False)))
+
+
 # --------------------------------------------------------------------------- selection
 
 

@@ -2,11 +2,8 @@
 
 A group is one key's daily series (bounded by the calendar), so each task holds a few thousand
 numbers at most.  The fitters are compact NumPy implementations of the published methods:
-exponential smoothing with AICc selection (Hyndman et al.), seasonal ARIMA fitted by
-conditional least squares (Hannan-Rissanen) with a KPSS differencing test, an additive
-changepoint trend with Fourier seasonality (Taylor and Letham), MARS (Friedman 1991), gradient
-boosted stumps on calendar features for residual correction (Friedman 2001), and robust STL
-(Cleveland et al. 1990).  A series that is too short or fails to fit yields a status, never an
+exponential smoothing with AICc selection (Hyndman et al.), an additive changepoint trend with
+Fourier seasonality (Taylor and Letham), MARS (Friedman 1991) and robust STL (Cleveland et al. 1990).  A series that is too short or fails to fit yields a status, never an
 exception that would fail the job.
 """
 
@@ -141,77 +138,6 @@ def fit_ets(y: np.ndarray, h: int, m: int = WEEK) -> tuple[np.ndarray, str]:
     return best[1], best[2]
 
 
-# --------------------------------------------------------------------------- ARIMA
-
-
-def kpss_level(y: np.ndarray) -> float:
-    """KPSS statistic for level stationarity with Bartlett-weighted long-run variance."""
-    n = y.size
-    e = y - y.mean()
-    s = np.cumsum(e)
-    lags = int(math.floor(3 * math.sqrt(n) / 13))
-    lrv = float(e @ e) / n
-    for j in range(1, lags + 1):
-        w = 1 - j / (lags + 1)
-        lrv += 2 * w * float(e[j:] @ e[:-j]) / n
-    return float((s @ s) / (n * n * lrv)) if lrv > 0 else 0.0
-
-
-def _lag_matrix(x: np.ndarray, lags: Sequence[int], start: int) -> np.ndarray:
-    return np.column_stack([x[start - lag : x.size - lag] for lag in lags]) if lags else np.empty((x.size - start, 0))
-
-
-def fit_arima(y: np.ndarray, h: int, m: int = WEEK) -> tuple[np.ndarray, str]:
-    """Seasonal ARIMA(p,d,q)(P,0,Q)_m by conditional least squares, orders chosen by AICc."""
-    d = 1 if y.size > 20 and kpss_level(y) > 0.463 else 0
-    x = np.diff(y) if d else y.copy()
-    n = x.size
-    long_order = min(max(2 * m, 10), n // 3)
-    if n < 3 * long_order or n < 30:
-        return np.full(h, float(y[-1])), "too short"
-    mu = x.mean() if d == 0 else 0.0
-    xc = x - mu
-    lr = _lag_matrix(xc, list(range(1, long_order + 1)), long_order)
-    coef, *_ = np.linalg.lstsq(lr, xc[long_order:], rcond=None)
-    resid = np.zeros(n)
-    resid[long_order:] = xc[long_order:] - lr @ coef
-    best = (math.inf, None, "")
-    for p in range(0, 4):
-        for q in range(0, 3):
-            for sp in (0, 1):
-                for sq in (0, 1):
-                    ar_lags = list(range(1, p + 1)) + ([m] if sp else [])
-                    ma_lags = list(range(1, q + 1)) + ([m] if sq else [])
-                    start = long_order + max(ar_lags + ma_lags + [0])
-                    if n - start < 20:
-                        continue
-                    design = np.column_stack([_lag_matrix(xc, ar_lags, start), _lag_matrix(resid, ma_lags, start)])
-                    target = xc[start:]
-                    if design.shape[1]:
-                        beta, *_ = np.linalg.lstsq(design, target, rcond=None)
-                        err = target - design @ beta
-                    else:
-                        beta, err = np.empty(0), target
-                    k = design.shape[1] + 1 + (1 if d == 0 else 0)
-                    score = aicc(float(err @ err), target.size, k)
-                    if score < best[0]:
-                        best = (score, (ar_lags, ma_lags, beta), f"({p},{d},{q})({sp},0,{sq})[{m}]")
-    if best[1] is None:
-        return np.full(h, float(y[-1])), "too short"
-    ar_lags, ma_lags, beta = best[1]
-    hist = list(xc)
-    errs = list(resid)
-    for _ in range(h):
-        v = sum(beta[i] * hist[-lag] for i, lag in enumerate(ar_lags))
-        v += sum(beta[len(ar_lags) + i] * errs[-lag] for i, lag in enumerate(ma_lags))
-        hist.append(v)
-        errs.append(0.0)
-    path = np.array(hist[n:]) + mu
-    if d:
-        path = y[-1] + np.cumsum(path)
-    return path, best[2]
-
-
 # --------------------------------------------------------------------------- additive changepoint model
 
 
@@ -308,70 +234,6 @@ def fit_mars(y: np.ndarray, h: int, max_terms: int = 11, n_knots: int = 30, pena
     return xf @ best_coef, f"terms={len(best_cols)}"
 
 
-# --------------------------------------------------------------------------- boosting
-
-
-def calendar_features(dates: pd.Series) -> np.ndarray:
-    d = pd.to_datetime(dates)
-    return np.column_stack([d.dt.dayofweek.to_numpy(), d.dt.day.to_numpy(), d.dt.month.to_numpy()]).astype(float)
-
-
-def boost_stumps(x: np.ndarray, r: np.ndarray, rounds: int = 300, rate: float = 0.015, min_leaf: int = 2):
-    """Gradient-boosted regression stumps on squared loss; returns a predictor.
-
-    Each round scores every threshold of every feature at once from cumulative sums over the
-    feature's distinct values.
-    """
-    resid = r.astype(float).copy()
-    n = resid.size
-    prepared = []
-    for j in range(x.shape[1]):
-        values, inverse = np.unique(x[:, j], return_inverse=True)
-        counts = np.bincount(inverse, minlength=values.size).astype(float)
-        prepared.append((values, inverse, np.cumsum(counts)[:-1]))
-    stumps = []
-    for _ in range(rounds):
-        best = (-math.inf, None)
-        total = resid.sum()
-        for j, (values, inverse, left_n) in enumerate(prepared):
-            if values.size < 2:
-                continue
-            left_sum = np.cumsum(np.bincount(inverse, weights=resid, minlength=values.size))[:-1]
-            right_n = n - left_n
-            ok = (left_n >= min_leaf) & (right_n >= min_leaf)
-            if not ok.any():
-                continue
-            gain = np.where(ok, left_sum**2 / np.maximum(left_n, 1) + (total - left_sum) ** 2 / np.maximum(right_n, 1), -math.inf)
-            i = int(np.argmax(gain))
-            if gain[i] > best[0]:
-                ml = left_sum[i] / left_n[i]
-                mr = (total - left_sum[i]) / right_n[i]
-                best = (gain[i], (j, values[i], ml, mr))
-        if best[1] is None:
-            break
-        j, c, ml, mr = best[1]
-        stumps.append((j, c, rate * ml, rate * mr))
-        resid -= np.where(x[:, j] <= c, rate * ml, rate * mr)
-
-    def predict(xn: np.ndarray) -> np.ndarray:
-        out = np.zeros(xn.shape[0])
-        for j, c, vl, vr in stumps:
-            out += np.where(xn[:, j] <= c, vl, vr)
-        return out
-
-    return predict
-
-
-def in_sample(fitter: Callable, y: np.ndarray, window: int = 60) -> np.ndarray:
-    """One-step-ahead fitted values from refits on expanding windows (for residual boosting)."""
-    fitted = np.full(y.size, np.nan)
-    step = max(1, (y.size - window) // 12)
-    for end in range(window, y.size, step):
-        pred, _ = fitter(y[:end], step)
-        fitted[end : end + step] = pred[: min(step, y.size - end)]
-    return fitted
-
-
 # --------------------------------------------------------------------------- per-key fitting
 
 
@@ -387,27 +249,10 @@ def spread_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 FITTERS: dict[str, Callable[[np.ndarray, int], tuple[np.ndarray, str]]] = {
     "ets": fit_ets,
-    "arima": fit_arima,
     "additive": fit_additive,
     "mars": fit_mars,
 }
 
-BOOSTED = {"arima_boosted": "arima", "additive_boosted": "additive"}
-
-
-def forecast_one(model: str, train: pd.DataFrame, future: pd.DataFrame) -> tuple[np.ndarray, str]:
-    y = train["y"].to_numpy(dtype=float)
-    h = len(future)
-    base = BOOSTED.get(model, model)
-    pred, spec = FITTERS[base](y, h)
-    if model in BOOSTED and y.size >= 90:
-        fitted = in_sample(FITTERS[base], y)
-        ok = ~np.isnan(fitted)
-        booster = boost_stumps(calendar_features(train["date"][ok]), (y - fitted)[ok])
-        pred = pred + booster(calendar_features(future["date"]))
-        spec += " + boosted stumps"
-    return pred, spec
-
 
 def backtest_models(split: DataFrame, keys: Sequence[str], models: Sequence[str]) -> DataFrame:
     """Fit each model on each key's training dates and predict its test dates, in parallel."""
@@ -440,7 +285,7 @@ def backtest_models(split: DataFrame, keys: Sequence[str], models: Sequence[str]
                 status = "too short"
             else:
                 try:
-                    pred, spec = forecast_one(m, train, test)
+                    pred, spec = FITTERS[m](train["y"].to_numpy(dtype=float), len(test))
                     if spec == "too short":
                         status = "too short"
                 except (np.linalg.LinAlgError, ValueError, FloatingPointError) as exc:

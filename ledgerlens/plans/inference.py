@@ -58,9 +58,9 @@ FROM kept GROUP BY customer_segment
 
 
 def normality_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shapiro-Wilk of volume within each segment on at most 5,000 sampled customers."""
+    """Whether volume is normal within each segment, from the moments of all its customers."""
     values, summary = _summary(spark, data_dir)
-    return inf.normality_by_group(inf.kept_values(values, summary, GROUP), GROUP, VALUE)
+    return inf.normality_from_moments(inf.kept_values(values, summary, GROUP), GROUP, VALUE)
 
 
 def bartlett_test(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,11 +72,14 @@ def test_per_key_models_recover_planted_signal(spark):
     weekly = spark.createDataFrame(rows, "k string, date date, y double")
     filled = s.fill_daily(weekly, ["k"], ["y"])
     split = fc.time_split(filled, ["k"], 0.9)
-    out = md.backtest_models(split, ["k"], ["ets", "arima", "additive", "mars"]).toPandas()
+    out = md.backtest_models(split, ["k"], ["ets", "additive", "mars"]).toPandas()
     a = out[out.k == "a"]
     assert set(a["status"]) == {"ok"}
-    for model, sub in a.groupby("model"):
-        assert sub["residual"].abs().mean() < 12, model
+    # Repeating the last value is off by 7.3 a day; a fit of trend and season must do far better.
+    errors = a.groupby("model")["residual"].apply(lambda r: r.abs().mean())
+    assert errors["ets"] < 1 and errors["additive"] < 1
+    # Hinges follow the trend but not the week, whose mean size is 5.1.
+    assert errors["mars"] < 6
     short = out[out.k == "short"]
     assert set(short["status"]) == {"too short"} and short["prediction"].isna().all()
 
@@ -89,11 +92,3 @@ def test_stl_recovers_weekly_season():
     trend, seasonal, remainder = md.stl(y, 7, 7, 11)
     assert np.abs(seasonal[20:190] - season[20:190]).max() < 1.0
     assert remainder[50] > 90
-
-
-def test_boosted_stumps_fit_calendar_effect():
-    dates = pd.Series(pd.date_range("2023-01-01", periods=200))
-    x = md.calendar_features(dates)
-    r = np.where(x[:, 0] >= 5, 10.0, 0.0)
-    predict = md.boost_stumps(x, r, rounds=600, rate=0.05)
-    assert np.abs(predict(x) - r).mean() < 0.5

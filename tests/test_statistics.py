@@ -232,3 +232,14 @@ def test_box_stats_and_density(spark, groups):
     exact = np.array([np.exp(-0.5 * ((g - vals) / bw) ** 2).sum() / (len(vals) * bw * math.sqrt(2 * math.pi)) for g in dens["x"]])
     assert len(dens) == 512
     assert np.abs(dens["density"].to_numpy() - exact).max() <= 1e-3 * exact.max()
+
+
+def test_normality_scores_of_published_examples(spark):
+    rows = [("range", float(v)) for v in range(20)] + [("eight", float(v)) for v in (2, 8, 0, 4, 1, 9, 9, 0)]
+    rows += [("flat", 1.0)] * 9 + [("few", 1.0), ("few", 2.0), ("few", 4.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    out = {r.g: r for r in inf.normality_from_moments(df, "g", "v").collect()}
+    assert out["range"].skewness_score == pytest.approx(0, abs=1e-9)
+    assert out["range"].kurtosis_score == pytest.approx(-1.7058104152122062)
+    assert out["eight"].skewness_score == pytest.approx(0.44626385374196975)
+    assert out["range"].passes and out["few"].p_value is None and not out["few"].passes and not out["flat"].passes
