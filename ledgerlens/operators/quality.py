@@ -46,7 +46,6 @@ FEATURE_CLUSTER_VARIABLES = (
 )
 
 
-
 def parse_numeric(df: DataFrame, columns: Sequence[str], key: str = "customer_id") -> DataFrame:
     """Numbers from mixed columns: text yields its first number; doubles keep finite values."""
     types = dict((f.name, f.dataType) for f in df.schema.fields)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.cleaning import ENRICHED_COLUMNS, filter_dates
 from ..operators.cleaning import dashboard_slice as slice_fact
 from ..operators.cleaning import enrich_transactions as enrich_transactions_op
 from ..operators.features import (
@@ -56,9 +57,9 @@ ENRICH_TRANSACTIONS_SQL = with_inputs("SELECT * FROM enriched", "enriched")
 
 def dashboard_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """March 2023 payments of Gold, Bronze and Silver customers, as the dashboard filters."""
-    return slice_fact(
-        enriched_fact(spark, data_dir), "2023-03-01", "2023-03-31", "Payment", "clv_segment", ["Gold", "Bronze", "Silver"]
-    )
+    start, end = "2023-03-01", "2023-03-31"
+    fact = fact_between(spark, data_dir, start, end).select(*ENRICHED_COLUMNS)
+    return slice_fact(fact, start, end, "Payment", "clv_segment", ["Gold", "Bronze", "Silver"])
 
 
 DASHBOARD_SLICE_SQL = with_inputs(
@@ -96,20 +97,24 @@ def prepare_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_table(spark: SparkSession, data_dir: str, name: str = "features") -> DataFrame:
-    """One stored prepared table with all its columns; prepares both when never stored."""
+    """One stored prepared table with all its columns; prepares both unless stored from the current input files."""
     root = prepared_root(spark, data_dir)
-    if not prepared_exists(spark, root, name):
+    if not prepared_exists(spark, root):
         prepare_datasets(spark, data_dir)
     return read_prepared(spark, root, name)
 
 
+def fact_between(spark: SparkSession, data_dir: str, start: str, end: str) -> DataFrame:
+    """Enriched transactions of a date range, read from the stored fact's months alone."""
+    months = F.col("month").between(F.trunc(F.lit(start).cast("date"), "month"), F.lit(end).cast("date"))
+    return filter_dates(stored_table(spark, data_dir, "fact").where(months), start, end)
+
+
 def load_prepared(spark: SparkSession, data_dir: str, name: str = "features") -> DataFrame:
     """Read one stored table of ``prepare_datasets`` without touching the other."""
     df = stored_table(spark, data_dir, name)
     if name == "features":
         return df.select(*FEATURE_TABLE_COLUMNS)
-    from ..operators.cleaning import ENRICHED_COLUMNS
-
     return df.select(*ENRICHED_COLUMNS)
 
 

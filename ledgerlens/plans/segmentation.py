@@ -10,6 +10,7 @@ from ..operators import profiles as pr
 from ..operators import quality as q
 from ..operators import segment as sg
 from ..session import dataset_key, work_path
+from ..sources.prepared import input_version
 from .preparation import stored_table
 from .quality import distinct_export, standardized_export
 
@@ -51,7 +52,7 @@ def kmeans_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labels_path(spark: SparkSession, data_dir: str) -> str:
-    return work_path(spark, "segments", dataset_key(data_dir), "kmeans_labels")
+    return work_path(spark, "segments", dataset_key(data_dir), input_version(spark, data_dir), "kmeans_labels")
 
 
 def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import dataset_key, work_path
@@ -36,9 +37,20 @@ ENRICHED_FACT_SCHEMA = T.StructType(
 )
 
 
+def input_version(spark: SparkSession, data_dir: str) -> str:
+    """A name for the current log and customer files, which changes when one is added, replaced or removed.
+
+    Only the files' paths, sizes and times are read.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{data_dir.rstrip('/')}/bank_*")
+    digest = F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)")
+    count, total = files.agg(F.count("*"), F.sum(digest)).first()
+    return f"{count}-{total}"
+
+
 def prepared_root(spark: SparkSession, data_dir: str) -> str:
-    """Folder holding the prepared tables built from ``data_dir``."""
-    return work_path(spark, "prepared", dataset_key(data_dir))
+    """Folder holding the prepared tables built from the current files of ``data_dir``."""
+    return work_path(spark, "prepared", dataset_key(data_dir), input_version(spark, data_dir))
 
 
 def write_fact(fact: DataFrame, root: str) -> None:
@@ -60,9 +72,10 @@ def read_prepared(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/features")
 
 
-def prepared_exists(spark: SparkSession, root: str, name: str) -> bool:
+def prepared_exists(spark: SparkSession, root: str) -> bool:
+    """Whether both tables are complete: the features are written last, and unfinished files have no schema."""
     try:
-        read_prepared(spark, root, name).schema
+        read_prepared(spark, root, "features")
         return True
     except AnalysisException:
         return False
