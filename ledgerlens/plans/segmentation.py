@@ -6,9 +6,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.levels import tier
+from ..operators import inference as inf
 from ..operators import profiles as pr
 from ..operators import quality as q
 from ..operators import segment as sg
+from ..operators.joins import join_null_safe
+from ..operators.ranks import interpolated_quantiles, ranked_values, value_counts
 from ..session import dataset_key, work_path
 from ..sources.prepared import input_version
 from .preparation import stored_table
@@ -106,6 +110,35 @@ def cluster_composition(spark: SparkSession, data_dir: str) -> DataFrame:
     return pr.cluster_composition(labels.join(customers, "customer_id", "inner"), PROFILE_ATTRIBUTES)
 
 
+RISK_OUTCOMES = ("churn_probability", "customer_lifetime_value")
+
+
+def segment_risk(labels: DataFrame, customers: DataFrame) -> DataFrame:
+    """Size, mean and median of each outcome per segment and CLV tier, with a test of the segments.
+
+    The test compares all tiers together and repeats on every row of its outcome.  NULL and
+    non-finite outcomes are left out; undeclared tiers form one NULL tier.
+    """
+    known = labels.where("cluster IS NOT NULL").join(customers, "customer_id")
+    long = q.to_long(known, RISK_OUTCOMES).withColumnRenamed("variable", "outcome").where("abs(value) < double('infinity')")
+    values = long.join(known.select("customer_id", "cluster", tier("clv_segment")), "customer_id")
+    keys = ["outcome", "cluster", "clv_segment"]
+    sizes = values.groupBy(*keys).agg(F.count("*").alias("n"), F.avg("value").alias("mean"))
+    ranks = ranked_values(value_counts(values, "value", keys), "value", keys)
+    medians = interpolated_quantiles(ranks, "value", keys, {"median": 0.5}).select(*keys, "median")
+    summary = inf.group_summary(values, "cluster", "value", ["outcome"])
+    tests = inf.compare_groups(values, summary, "cluster", "value", ["outcome"])
+    verdict = ("test_name", "statistic", "p_value", "effect_size", "decision")
+    rows = join_null_safe(sizes, medians, keys).join(tests.select("outcome", *verdict), "outcome", "left")
+    return rows.select(*keys, "n", "mean", "median", *verdict)
+
+
+def churn_risk_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn probability and lifetime value per behaviour segment and CLV tier, and whether segments differ."""
+    customers = distinct_export(spark, data_dir).select("customer_id", "clv_segment", *RISK_OUTCOMES)
+    return segment_risk(stored_labels(spark, data_dir), customers)
+
+
 def cluster_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-variable histograms of every segment over common bins."""
     return pr.cluster_contrast(labelled_features(spark, data_dir), SEGMENT_VARIABLES, bins=10)
