@@ -37,7 +37,7 @@ def personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Give every document's token pieces a place in a training sequence."""
+    """Token ids of every document's pieces, each with its place in a training sequence."""
     return pack_documents(docs)
 
 

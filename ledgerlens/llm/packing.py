@@ -8,7 +8,6 @@ which stays small however many documents there are, and pieces then find their p
 from __future__ import annotations
 
 import os
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import lru_cache
@@ -138,37 +137,40 @@ def token_pieces(
 ) -> DataFrame:
     """Token ids of every whole text, ended by id 0, cut only where longer than a sequence.
 
-    One row per piece: doc_id, text_key, piece, start, length and the CRC-32 of its ids.  A NULL text is
-    empty and gives the end id alone.
+    One row per piece: doc_id, text_key, piece, start, length and ids.  A NULL text is empty and gives the
+    end id alone.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo = _word_ids(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], tokenizer))
         end = np.array([END_ID], dtype="<u4").tobytes()
         for batch in batches:
-            rows: list[tuple[int, int, int, int, int]] = []
+            rows: list[tuple[int, int, int, int]] = []
+            found: list[bytes] = []
             for k, text in enumerate(batch.column("text").to_pylist()):
                 raw = (text or "").encode()
                 # The vocabulary is lower-case; only its special strings tell cases apart.
-                ids = b"".join(memo.lookup((raw if b"<|" in raw else raw.lower()).split())) + end
-                n = len(ids) // 4
-                for piece, start in enumerate(range(0, n, tokens)):
-                    stop = min(start + tokens, n)
-                    rows.append((k, piece, start, stop - start, zlib.crc32(ids[4 * start : 4 * stop])))
-            columns = np.array(rows, dtype=np.int64).reshape(-1, 5).T
+                found.append(b"".join(memo.lookup((raw if b"<|" in raw else raw.lower()).split())) + end)
+                n = len(found[-1]) // 4
+                rows += [(k, piece, start, min(tokens, n - start)) for piece, start in enumerate(range(0, n, tokens))]
+            columns = np.array(rows, dtype=np.int64).reshape(-1, 4).T
             at = pa.array(columns[0])
+            # Pieces follow each other without gaps, so their lengths alone cut the ids of the whole batch.
+            ends = np.concatenate(([0], np.cumsum(columns[3]))).astype(np.int32)
+            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), dtype="<i4")))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id").take(at),
                     batch.column("text_key").take(at),
                     pa.array(columns[1].astype(np.int32)),
                     *(pa.array(c) for c in columns[2:]),
+                    ids,
                 ],
-                names=["doc_id", "text_key", "piece", "start", "length", "ids_crc32"],
+                names=["doc_id", "text_key", "piece", "start", "length", "ids"],
             )
 
     rows = documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    return rows.mapInArrow(run, "doc_id long, text_key long, piece int, start long, length long, ids_crc32 long")
+    return rows.mapInArrow(run, "doc_id long, text_key long, piece int, start long, length long, ids array<int>")
 
 
 def pack_documents(
@@ -178,7 +180,9 @@ def pack_documents(
     max_attention: int | None = None,
     tokenizer_dir: str | None = None,
 ) -> DataFrame:
-    """Pieces of all documents with their ``sequence_id`` and gapless ``offset`` in it.
+    """Pieces of all documents: their token ids, ``sequence_id`` and gapless ``offset`` in it.
+
+    The ids of a sequence's pieces, joined by offset, are the training sequence.
 
     Capacities per sequence: ``tokens``, pieces (default: as many as tokens) and attention cost, the sum
     of squared lengths (default: that of one full piece).  A full piece must fit; otherwise it fails.
@@ -205,7 +209,7 @@ def pack_documents(
         & (F.col("rank") < F.col("first_rank") + F.col("count"))
     )
     return ranked.join(F.broadcast(places), own).select(
-        *("doc_id", "piece", "start", "length", "ids_crc32"),
+        *("doc_id", "piece", "start", "length", "ids"),
         (F.col("first_sequence") + F.col("rank") - F.col("first_rank")).alias("sequence_id"),
         F.col("place").alias("offset"),
     )

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,9 +65,24 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
     )
 
 
+def piece_digests(pieces: DataFrame) -> DataFrame:
+    """Packed ``pieces`` with the CRC-32 of their ids (little-endian, 32 bits each) in place of the ids."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("ids")
+            values, ends = ids.values.to_numpy(zero_copy_only=False).astype("<i4", copy=False), ids.offsets.to_numpy()
+            digests = [zlib.crc32(values[a:b]) for a, b in zip(ends[:-1], ends[1:])]
+            columns = [pa.array(np.array(digests, np.int64)) if n == "ids" else batch.column(n) for n in batch.schema.names]
+            yield pa.RecordBatch.from_arrays(columns, names=[n.replace("ids", "ids_crc32") for n in batch.schema.names])
+
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
+    return pieces.mapInArrow(run, schema)
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place of every document's token pieces in training sequences."""
-    return pack_documents(read_table(spark, data_dir, "documents"))
+    """Place of every document's token pieces in training sequences, with a digest of their ids."""
+    return piece_digests(pack_documents(read_table(spark, data_dir, "documents")))
 
 
 def license_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from ledgerlens.llm.line_dedup import remove_repeated_units, repeated_units
 from ledgerlens.llm.line_quality import clean_documents, judge_documents
 from ledgerlens.llm.packing import pack_documents, plan_sequences
 from ledgerlens.llm.personal_data import base_spans, find_personal_data, redact_documents, span_text
+from ledgerlens.llm.queries import piece_digests
 from ledgerlens.llm.simhash import keep_one_per_group, linked_fingerprints, near_duplicates
 from ledgerlens.llm.token_counts import token_counts
 
@@ -212,7 +213,8 @@ def test_packing(documents, nothing, texts):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    rows = pack_documents(documents, tokens=256).collect()
+    packed = pack_documents(documents, tokens=256)
+    rows = packed.collect()
     sequences: dict[int, list] = {}
     for r in rows:
         sequences.setdefault(r.sequence_id, []).append((r.offset, r.length))
@@ -222,9 +224,11 @@ def test_packing(documents, nothing, texts):
             assert offset == at
             at += length
         assert at <= 256
+    digests = piece_digests(packed).collect()
     for doc_id, text in texts.items():
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], dtype="<u4")
-        own = {(r.piece, r.start, r.length, r.ids_crc32) for r in rows if r.doc_id == doc_id}
+        assert all(r.ids == ids[r.start : r.start + 256].tolist() for r in rows if r.doc_id == doc_id)
+        own = {(r.piece, r.start, r.length, r.ids_crc32) for r in digests if r.doc_id == doc_id}
         assert own == {(k, s, len(ids[s : s + 256]), zlib.crc32(ids[s : s + 256].tobytes())) for k, s in enumerate(range(0, len(ids), 256))}
     assert pack_documents(nothing).count() == 0
 
