@@ -1,8 +1,9 @@
-"""Repeated passages: lines and their clauses are hashed, and only the first of each passage stays.
+"""Repeated passages: lines and their clauses are hashed, and only the first of each stays.
 
-Copied passages often begin and end inside a line, so lines are cut at punctuation into smaller units.
-A unit is compared by its words alone, whatever their case and punctuation.  Short units repeat by
-chance; they count only in a run of repeated units that is long enough to be a passage.
+A whole line that an earlier line equals always goes, however short.  Copied passages often begin and end
+inside a line, so lines are also cut at punctuation into clauses.  Short clauses repeat by chance; they
+count only in a run of repeated clauses that is long enough to be a passage.  Lines and clauses are
+compared by their words alone, whatever their case and punctuation; a line without words always stays.
 """
 
 from __future__ import annotations
@@ -15,33 +16,50 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .corpus import document_key, stored
+from .corpus import document_key, join_side, stored
 
-#: Shorter units are skipped: they always stay and don't end a run.
+#: Shorter clauses are skipped: by themselves they stay, and they don't end a run.
 MIN_WORDS = 3
-#: Words that a run of repeated units needs to be removed.
+#: Words that a run of repeated clauses needs to be removed.
 MIN_PASSAGE_WORDS = 15
-_UNITS = re.compile(r"[^\n.!?,;:]+[.!?,;:]*\s*")
+_CLAUSES = re.compile(r"[^\n.!?,;:]+[.!?,;:]*\s*")
 _WORDS = re.compile(r"\w+")
 
 
-def text_units(text: str, min_words: int) -> Iterator[tuple[int, int, int, int]]:
-    """Digest, start, end (code points) and words of each unit with enough words."""
-    for unit in _UNITS.finditer(text):
-        words = _WORDS.findall(unit.group().lower())
+def _digest(words: list[str], seed: int) -> int:
+    return xxhash.xxh64_intdigest(" ".join(words).encode(), seed) - (1 << 63)
+
+
+def text_units(text: str, min_words: int) -> Iterator[tuple[int, int | None, int, int, int]]:
+    """Digest, number, start, end (code points) and words of each clause with enough words, and of each line.
+
+    Lines have no number, end after their line break and never share a digest with a clause.
+    """
+    number, line, start, end = 0, [], 0, -1
+    for clause in _CLAUSES.finditer(text):
+        if clause.start() > end:
+            if line:
+                yield _digest(line, 1), None, start, end + 1, len(line)
+            line, start, end = [], text.rfind("\n", 0, clause.start()) + 1, text.find("\n", clause.start())
+            end = len(text) if end < 0 else end
+        words = _WORDS.findall(clause.group().lower())
+        line += words
         if len(words) >= min_words:
-            yield xxhash.xxh64_intdigest(" ".join(words).encode()) - (1 << 63), unit.start(), unit.end(), len(words)
+            yield _digest(words, 0), number, clause.start(), clause.end(), len(words)
+            number += 1
+    if line:
+        yield _digest(line, 1), None, start, min(end + 1, len(text)), len(line)
 
 
 def units(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [
-                (k, n, *unit)
+                (k, *unit)
                 for k, text in enumerate(batch.column("text").to_pylist())
-                for n, unit in enumerate(text_units(text or "", min_words))
+                for unit in text_units(text or "", min_words)
             ]
-            at, number, digest, start, end, words = zip(*rows) if rows else ((),) * 6
+            at, digest, number, start, end, words = zip(*rows) if rows else ((),) * 6
             own = pa.array(at, pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [
@@ -60,9 +78,9 @@ def units(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 def repeated_units(
     documents: DataFrame, min_words: int = MIN_WORDS, min_passage_words: int = MIN_PASSAGE_WORDS
 ) -> DataFrame:
-    """Every unit of a repeated passage, with its place and that of its first occurrence.
+    """Every repeated line and every clause of a repeated passage, with its place and that of its first occurrence.
 
-    Units rank by doc_id (none first), text digest and start; a passage is a run of units that each
+    Units rank by doc_id (none first), text digest and start; a passage is a run of clauses that each
     occur earlier.  Offsets are code points of the original text, end exclusive.  NULL and empty texts
     have no units.  Rows that repeat in full are one document, whose units are
     listed once.
@@ -76,9 +94,9 @@ def repeated_units(
     inside = Window.partitionBy("doc_id", "text_key")
     run = Window.partitionBy("doc_id", "text_key", "run")
     return (
-        later.withColumn("run", F.col("number") - F.row_number().over(inside.orderBy("number")))
+        later.withColumn("run", F.col("number") - F.row_number().over(inside.orderBy(F.asc_nulls_last("number"))))
         .withColumn("passage_words", F.sum("n_words").over(run))
-        .where(F.col("passage_words") >= min_passage_words)
+        .where(F.col("number").isNull() | (F.col("passage_words") >= min_passage_words))
         .select(
             *("doc_id", "text_key", "start", "end", "n_words"),
             F.col("first.doc_id").alias("first_doc_id"),
@@ -87,26 +105,37 @@ def repeated_units(
     )
 
 
+def _united(spans: list[dict[str, int]]) -> list[dict[str, int]]:
+    """Sorted ``spans`` with those that overlap or touch made one."""
+    out: list[dict[str, int]] = []
+    for span in spans:
+        if out and span["start"] <= out[-1]["end"]:
+            out[-1]["end"] = max(out[-1]["end"], span["end"])
+        else:
+            out.append(span)
+    return out
+
+
 def remove_repeated_units(documents: DataFrame, **limits: int) -> DataFrame:
-    """doc_id, the text without its repeated units, and ``removed``: their original offsets."""
+    """doc_id, the text without its repeated lines and passages, and ``removed``: their original offsets."""
     spans = repeated_units(documents, **limits).groupBy(F.struct("doc_id", "text_key").alias("key"))
     spans = stored(spans.agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed")), "removed-spans")
     rows = documents.select("doc_id", "text", document_key().alias("row_key"))
-    rows = rows.join(spans, rows.row_key == spans.key, "left").select(
+    rows = rows.join(join_side(spans, "size(removed)"), rows.row_key == spans.key, "left").select(
         "doc_id", "text", F.coalesce("removed", F.array().cast("array<struct<start:int,end:int>>")).alias("removed")
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = []
-            for text, removed in zip(batch.column("text").to_pylist(), batch.column("removed").to_pylist()):
+            texts, spans = [], [_united(found) for found in batch.column("removed").to_pylist()]
+            for text, removed in zip(batch.column("text").to_pylist(), spans):
                 kept, done = [], 0
                 for span in removed:
                     kept.append(text[done : span["start"]])
                     done = span["end"]
                 texts.append("".join([*kept, text[done:]]) if removed else text)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(texts, pa.string()), batch.column("removed")],
+                [batch.column("doc_id"), pa.array(texts, pa.string()), pa.array(spans, batch.column("removed").type)],
                 names=["doc_id", "text", "removed"],
             )
 

@@ -15,7 +15,7 @@ from .corpus import read_table
 from .decontamination import find_contamination
 from .language import identify_languages
 from .license_match import match_licenses
-from .line_dedup import repeated_units
+from .line_dedup import remove_repeated_units
 from .line_quality import judge_documents
 from .packing import pack_documents
 from .personal_data import BASE_KINDS, find_personal_data, span_text
@@ -102,8 +102,14 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sentences and lines that an earlier document, or the same one, already has."""
-    return repeated_units(read_table(spark, data_dir, "documents")).drop("text_key")
+    """Every document without the lines and passages that came earlier: a digest of what stays, and what went."""
+    kept = remove_repeated_units(read_table(spark, data_dir, "documents"))
+    return kept.select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_chars"),
+        F.sha2("text", 256).alias("text_sha256"),
+        F.array_join(F.transform("removed", lambda s: F.concat_ws(":", s["start"], s["end"])), ",").alias("removed"),
+    )
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from ledgerlens.llm.line_dedup import remove_repeated_units, repeated_units
 from ledgerlens.llm.line_quality import clean_documents, judge_documents
 from ledgerlens.llm.packing import pack_documents, plan_sequences
 from ledgerlens.llm.personal_data import base_spans, find_personal_data, redact_documents, span_text
-from ledgerlens.llm.queries import piece_digests
+from ledgerlens.llm.queries import piece_digests, repeated_passages
 from ledgerlens.llm.simhash import keep_one_per_group, linked_fingerprints, near_duplicates
 from ledgerlens.llm.token_counts import token_counts
 
@@ -170,6 +170,20 @@ def test_repeated_passages(documents, nothing, texts):
     assert repeated_units(nothing).count() == 0
 
 
+def test_short_repeated_lines_go_and_short_clauses_stay(spark, tmp_path):
+    texts = {
+        1: "Read more here\n" + sentence(60, 20) + ", as said before.\n---\nShare",
+        2: sentence(61, 20) + "\n\nread more, here!\n" + sentence(62, 20) + ", as said before.\n---\n",
+        3: "Share\nRead more here\nShare",
+        4: None,
+    }
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    expected = {**texts, 2: texts[2].replace("read more, here!\n", ""), 3: ""}
+    found = {r.doc_id: r for r in repeated_passages(spark, str(tmp_path)).collect()}
+    assert {k: r.text_sha256 for k, r in found.items()} == {k: t if t is None else brute.sha256(t) for k, t in expected.items()}
+    assert found[1].removed == "" and found[2].removed.count(":") == 1 and found[3].removed == f"0:{len(texts[3])}"
+
+
 def test_licenses_in_other_spellings(spark, documents):
     rows = [(k, f"Copyright (c) 2020 Nobody\n{t.upper().replace('LICENSE', 'LICENCE')}") for k, t in enumerate(LICENSE_TEXTS.values())]
     found = match_licenses(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
