@@ -1,8 +1,8 @@
 """Quality rules: text statistics, and lines that too many documents of one host share.
 
 A line is normalised (case, digits, white space) and hashed.  Per host, the distinct documents
-with that line are counted; exact copies of a text count once.  A line above both limits is
-boilerplate: it goes from every document but the host's first one that has it, so that one copy of
+with that line are counted; exact copies of a text count once.  A line in enough of them, however
+large the host, is boilerplate: it goes from every document but the host's first one that has it, so that one copy of
 repeated material stays.  A document that loses most of its words is rejected.
 """
 
@@ -26,9 +26,8 @@ WHITE_SPACE = b" \t\n\x0b\x0c\r"
 MIN_WORDS = 10
 REPEAT_WINDOW = 5
 MAX_REPEATED_PERCENT = 20
-#: A line is common when this many documents of a host, and this share of them, have it.
+#: A line is common when this many documents of a host have it.
 MIN_LINE_DOCUMENTS = 20
-MIN_LINE_SHARE = 0.05
 #: A document is depleted when common lines held more than this share of its words.
 MAX_REMOVED_SHARE = 0.5
 
@@ -111,13 +110,9 @@ def text_statistics(documents: DataFrame) -> DataFrame:
     return columns.mapInArrow(_statistics, STATISTICS_SCHEMA)
 
 
-def common_lines(
-    statistics: DataFrame, min_documents: int = MIN_LINE_DOCUMENTS, min_share: float = MIN_LINE_SHARE
-) -> DataFrame:
-    """Lines above both limits: host, line, the number of distinct documents and the first one."""
-    texts = statistics.groupBy("host", "text_key").agg(F.min("doc_id").alias("doc_id"))
-    hosts = texts.groupBy("host").agg(F.count("*").alias("host_documents"))
-    lines = (
+def common_lines(statistics: DataFrame, min_documents: int = MIN_LINE_DOCUMENTS) -> DataFrame:
+    """Lines in enough documents of a host: host, line, the number of distinct documents and the first one."""
+    return (
         statistics.select("host", "text_key", "doc_id", F.explode(F.array_distinct("line_keys")).alias("line"))
         .where("line != 0")
         .groupBy("host", "line", "text_key")
@@ -126,17 +121,11 @@ def common_lines(
         .agg(F.count("*").alias("documents"), F.min("doc_id").alias("first_doc_id"))
         .where(F.col("documents") >= min_documents)
     )
-    return (
-        lines.join(hosts, lines.host.eqNullSafe(hosts.host))
-        .where(F.col("documents") >= min_share * F.col("host_documents"))
-        .select(lines.host, "line", "documents", "first_doc_id")
-    )
 
 
 def judge_documents(
     documents: DataFrame,
     min_documents: int = MIN_LINE_DOCUMENTS,
-    min_share: float = MIN_LINE_SHARE,
     max_removed_share: float = MAX_REMOVED_SHARE,
 ) -> DataFrame:
     """Statistics and verdict of every row of ``documents`` (doc_id, text, source).
@@ -147,7 +136,7 @@ def judge_documents(
     is a host of its own; rows that repeat get one result row each.
     """
     statistics = stored(text_statistics(documents), "text-statistics")
-    common = common_lines(statistics, min_documents, min_share)
+    common = common_lines(statistics, min_documents)
     lines = statistics.select(
         F.struct("doc_id", "text_key").alias("key"),
         "host",

@@ -90,6 +90,13 @@ def test_common_lines_go_from_all_but_the_first_document(spark):
     assert all(cleaned[k].text == sentence(100 + k, 30) and cleaned[k].n_chars == len(cleaned[k].text) for k in range(1, 30))
 
 
+def test_common_lines_go_from_large_hosts_too(spark):
+    common = sentence(50, 6)
+    rows = [(k, (f"{common}\n" if k < 20 else "") + sentence(1000 + k, 12), "xx", "a", 0, 0, "") for k in range(500)]
+    found = judge_documents(spark.createDataFrame(rows, SCHEMA)).where("n_removed_words > 0").collect()
+    assert {r.key.doc_id: r.n_removed_words for r in found} == {k: 6 for k in range(1, 20)}
+
+
 def test_fingerprints_and_groups(documents, nothing, texts):
     rows = near_duplicates(documents).collect()
     values = {k: brute.fingerprint(t) for k, t in texts.items()}
