@@ -16,7 +16,7 @@ from math import log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import run_id
@@ -26,9 +26,9 @@ from .memo import WordMemo
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 UNDETERMINED = "und"
-#: Training reads at most this many labelled documents, drawn by a hash of their id over all of them,
+#: Training reads at most this many labelled documents of each language, drawn by a hash of their id over all of them,
 SAMPLE_DOCUMENTS = 4_000
-#: and at most this many of their most frequent pairs of language and word.
+#: and at most this many of their most frequent words, again of each language.
 SAMPLE_WORDS = 100_000
 ROUNDS = 3
 #: Probability of a single character that no piece or no training word has.
@@ -98,7 +98,7 @@ def _expected_pieces(word: str, pieces: Pieces, longest: int, language: int, lan
 
 
 def _sample_words(labelled: DataFrame, documents: int, words: int) -> DataFrame:
-    """Lower-case words with their counts per language, from a bounded sample of documents."""
+    """Lower-case words with their counts per language, from a bounded sample of each language's documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,10 +117,17 @@ def _sample_words(labelled: DataFrame, documents: int, words: int) -> DataFrame:
             )
 
     known = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
-    chosen = known.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents).distinct()
-    sample = known.join(F.broadcast(chosen), "doc_id", "left_semi").select("lang", "text")
+    # A draw of about twice the number needed comes first, so that no language is sorted as a whole.
+    sizes = known.groupBy("lang").agg(F.count("*").alias("size"))
+    drawn = known.select("lang", "doc_id").join(F.broadcast(sizes), "lang")
+    drawn = drawn.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30) * F.col("size") < 2 * documents + 100)
+    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    chosen = drawn.withColumn("at", F.row_number().over(by_hash)).where(F.col("at") <= documents)
+    chosen = chosen.select("lang", "doc_id").distinct()
+    sample = known.join(F.broadcast(chosen), ["lang", "doc_id"], "left_semi").select("lang", "text")
     counts = sample.mapInArrow(run, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
-    return counts.orderBy(F.desc("n"), "lang", "word").limit(words)
+    by_count = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
+    return counts.withColumn("at", F.row_number().over(by_count)).where(F.col("at") <= words).drop("at")
 
 
 def learn_pieces(

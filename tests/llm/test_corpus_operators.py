@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.chat_format import canonical_turns, escape, format_conversations, read_back, unescape
 from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.decontamination import find_contamination, remove_contaminated
-from ledgerlens.llm.language import PieceModel, identify_languages, word_scores
+from ledgerlens.llm.language import PieceModel, identify_languages, learn_pieces, word_scores
 from ledgerlens.llm.license_match import match_licenses
 from ledgerlens.llm.license_texts import LICENSE_TEXTS
 from ledgerlens.llm.line_dedup import remove_repeated_units, repeated_units
@@ -273,6 +273,14 @@ def test_word_scores_sum_over_all_segmentations():
         assert np.allclose(np.frombuffer(row), word_scores("▁" + word, pieces, 3, 2))
 
 
+@needs_tokenizers
+def test_rare_languages_are_learned(spark):
+    rows = [(k, "zz" if k == 250 else "aa", sentence(k, 12)) for k in range(500)]
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    languages, _ = learn_pieces(spark.createDataFrame(rows, "doc_id long, lang string, text string"), model, 5, 20, 1)
+    assert languages == ["aa", "zz"]
+
+
 @needs_tokenizers
 def test_language_accuracy_on_held_out_documents(spark, sf001, nothing):
     table = spark.read.parquet(f"{sf001}/documents.parquet")
