@@ -17,10 +17,13 @@ from .language import identify_languages
 from .license_match import match_licenses
 from .line_dedup import remove_repeated_units
 from .line_quality import judge_documents
+from .ngram_join import similar_documents
 from .packing import pack_documents
 from .personal_data import BASE_KINDS, find_personal_data, span_text
+from .phrases import find_phrases
 from .simhash import near_duplicates
 from .token_counts import token_counts
+from .turn_repair import repair_conversations
 
 TOKEN_LIMIT = 4096
 HELD_OUT_REMAINDER = 2
@@ -129,3 +132,19 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     found = near_duplicates(read_table(spark, data_dir, "documents"))
     digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
     return found.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct word shingles of every document and the group of documents that share most of them."""
+    return similar_documents(read_table(spark, data_dir, "documents")).select("doc_id", "n_shingles", "component_id")
+
+
+def language_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phrases of each language whose words occur together far more often than apart."""
+    return find_phrases(read_table(spark, data_dir, "documents"))
+
+
+def repair_digests(conversations: DataFrame) -> DataFrame:
+    """Faults, cost and audit of every repaired conversation, with a digest of its turns."""
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit(":"), t["text"])), "\n")
+    return repair_conversations(conversations).withColumn("repaired_sha256", F.sha2(said, 256)).drop("turns")

@@ -70,6 +70,23 @@ def components(values: dict[int, int], distance: int = 4) -> dict[int, int]:
     return {i: find(i) for i in values}
 
 
+def shingle_set(text: str | None, size: int = 5) -> set[str]:
+    words = WORDS.findall(lower_ascii(text or ""))
+    return {" ".join(words[i : i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
+
+
+def similar_components(texts: dict[int, str | None], percent: int = 80) -> dict[int, int]:
+    """Smallest id linked to each id by a Jaccard similarity of ``percent``, by comparing all pairs."""
+    sets, root = {i: shingle_set(t) for i, t in texts.items()}, {i: i for i in texts}
+    for i in sorted(sets):
+        for j in sorted(sets):
+            both = len(sets[i] & sets[j])
+            if i < j and both and 100 * both >= percent * len(sets[i] | sets[j]) and root[i] != root[j]:
+                low, high = sorted((root[i], root[j]))
+                root = {k: low if r == high else r for k, r in root.items()}
+    return root
+
+
 def contamination(text: str | None, items: dict[int, str | None], window: int = 13) -> tuple[int, int, list[str], bool]:
     words = BENCHMARK_WORDS.findall(lower_ascii(text or ""))
     hit: set[int] = set()
