@@ -157,13 +157,13 @@ def group_prefixes(sizes: dict[int, int], budget: int) -> tuple[np.ndarray, np.n
     return first, groups
 
 
-_WORDS = [f"w{k}" for k in range(1, MAX_WORDS + 1)]
-
-
 def _suffixes(
     documents: DataFrame, frequent_words: np.ndarray, frequent_pairs: np.ndarray, first: np.ndarray, groups: np.ndarray
 ) -> DataFrame:
-    """Suffixes that begin with a frequent pair, cut at the first infrequent one, with their number and group."""
+    """Suffixes that begin with a frequent pair, cut at the first infrequent one, with their number.
+
+    Each row holds all of a buffer's suffixes that belong to one group, ``MAX_WORDS`` hashes for each.
+    """
     shared = documents.sparkSession.sparkContext.broadcast((frequent_words, frequent_pairs, first, groups))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,10 +183,22 @@ def _suffixes(
             whole, own, n = np.unique(mix(whole), return_index=True, return_counts=True)
             kind = (pairs[at[own]] % np.uint64(CLASSES)).astype(np.int64)
             group = first[kind] + (whole % groups[kind].astype(np.uint64)).astype(np.int64)
-            columns = [group, groups[kind] > 1, lang[at[own]].view(np.int64), *(c[own].view(np.int64) for c in columns), n]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["group", "spread", "lang_key", *_WORDS, "n"])
-
-    schema = "group long, spread boolean, lang_key long, " + ", ".join(f"{w} long" for w in _WORDS) + ", n long"
+            order = np.argsort(group, kind="stable")
+            named, starts = np.unique(group[order], return_index=True)
+            ends = np.append(starts, len(order)).astype(np.int32)
+            words = np.stack([c[own][order].view(np.int64) for c in columns], axis=1).ravel()
+            lists = [
+                pa.ListArray.from_arrays(pa.array(e), pa.array(v))
+                for e, v in (
+                    (ends, groups[kind[order]] > 1),
+                    (ends, lang[at[own]][order].view(np.int64)),
+                    (ends * np.int32(MAX_WORDS), words),
+                    (ends, n[order]),
+                )
+            ]
+            yield pa.RecordBatch.from_arrays([pa.array(named), *lists], names=["group", "spread", "lang_key", "words", "n"])
+
+    schema = "group long, spread array<boolean>, lang_key array<long>, words array<long>, n array<long>"
     return _texts(documents).mapInArrow(run, schema)
 
 
@@ -196,10 +208,14 @@ def _subtree_counts(suffixes: pa.Table, min_count: int) -> pa.Table:
     Sorting puts the leaves below a phrase next to each other.  Where a prefix is spread over groups, rare
     phrases stay too, since other groups hold more of them.
     """
-    columns = [suffixes.column(c).to_numpy() for c in ("lang_key", *_WORDS)]
+
+    def joined(name: str) -> np.ndarray:
+        return suffixes.column(name).combine_chunks().flatten().to_numpy(zero_copy_only=False)
+
+    columns = [joined("lang_key"), *joined("words").reshape(-1, MAX_WORDS).T]
     order = np.lexsort(columns[::-1])
     columns = [c[order] for c in columns]
-    n, spread = suffixes.column("n").to_numpy()[order], suffixes.column("spread").to_numpy()[order]
+    n, spread = joined("n")[order], joined("spread")[order]
     new = np.zeros(len(n), bool)
     new[:1] = True
     langs, phrases, counts = [], [], []
