@@ -257,28 +257,30 @@ def _central_pairs(members: DataFrame, turn: int, percent: int) -> DataFrame:
 
 
 def _remaining_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """All pairs (a, b) of unconnected members that the filters leave."""
-    same = ["team", "root"]
-    members = members.withColumn("team", F.xxhash64("n", "singles", "codes"))
-    teams = members.groupBy(*same).agg(*(F.any_value(c).alias(c) for c in ("n", "singles", "codes")))
-    entries = teams.select(*same, "n", "singles", F.posexplode("codes").alias("at", "code"))
-    rest = F.col("n") - F.col("singles") - F.col("at")
-
-    def entry(side: str) -> DataFrame:
-        return entries.select("code", F.col("root").alias(f"{side}_root"), F.struct(*same, "n", rest.alias("rest")).alias(side))
-
-    # Connected members of a shingle, of which there may be very many, count as one until others join them.
-    roots = entries.select("code", F.col("root").alias("a_root")).distinct()
-    pairs = roots.join(roots.withColumnRenamed("a_root", "b_root"), "code").where("a_root < b_root")
+    """All pairs (a, b) of unconnected members that the filters leave.
+
+    Members of a shingle are first compared by size and position alone, of which there are few however many
+    members have them; connected members are one team per prefix and size.
+    """
+    members = members.withColumn("team", F.xxhash64("n", "singles", "codes", "root"))
+    teams = members.groupBy("team").agg(*(F.any_value(c).alias(c) for c in ("root", "n", "singles", "codes")))
+    entries = teams.select("team", "root", "n", "singles", F.posexplode("codes").alias("at", "code"))
+    entries = entries.select("code", "n", (F.col("n") - F.col("singles") - F.col("at")).alias("rest"), "root", "team")
+
+    def side(table: DataFrame, name: str) -> DataFrame:
+        return table.select("code", *(F.col(c).alias(f"{name}_{c}") for c in table.columns if c != "code"))
+
+    places = entries.groupBy("code", "n", "rest").agg(F.min("root").alias("first"), F.max("root").alias("last"))
     # Counted from the first shingle that both have, the rest of each set must hold the whole overlap.
-    enough = f"(100 + {percent}) * least(a.rest, b.rest) >= {percent} * (a.n + b.n)"
-    pairs = pairs.join(entry("a"), ["code", "a_root"]).join(entry("b"), ["code", "b_root"])
-    pairs = pairs.where(_close_in_size("a.n", "b.n", percent)).where(enough)
-    pairs = pairs.select(F.struct("a.team", "a.root").alias("a"), F.struct("b.team", "b.root").alias("b")).distinct()
-    for side in ("a", "b"):
-        own = members.select(F.struct(*same).alias(side), F.col("node").alias(f"{side}_node"))
-        pairs = pairs.join(own, side)
-    return pairs.select(F.col("a_node").alias("a"), F.col("b_node").alias("b"))
+    enough = f"(100 + {percent}) * least(a_rest, b_rest) >= {percent} * (a_n + b_n)"
+    pairs = side(places, "a").join(side(places, "b"), "code").where("a_first < b_last")
+    pairs = pairs.where(_close_in_size("a_n", "b_n", percent)).where(enough)
+    pairs = pairs.join(side(entries, "a"), ["code", "a_n", "a_rest"]).where("a_root < b_last")
+    pairs = pairs.join(side(entries, "b"), ["code", "b_n", "b_rest"]).where("a_root < b_root")
+    pairs = pairs.select("a_team", "b_team").distinct()
+    for name in ("a", "b"):
+        pairs = pairs.join(members.select(F.col("team").alias(f"{name}_team"), F.col("node").alias(name)), f"{name}_team")
+    return pairs.select("a", "b")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
