@@ -175,19 +175,20 @@ _BLOCK = pa.schema(
 )
 
 
-def _repeated(blocks: pa.Table) -> pa.Table:
-    """Per node of a part: how many digests no other node has, and the codes of the others.
+def _joined(blocks: pa.Table, name: str) -> np.ndarray:
+    return blocks.column(name).combine_chunks().flatten().to_numpy(zero_copy_only=False)
+
+
+def _repeated(blocks: pa.Table, parts: int) -> pa.Table:
+    """The codes of digests that several nodes have, and how many digests no other node has, dealt by node.
 
     A code holds the number of nodes above the digest, so that codes sort by rarity.
     """
 
-    def joined(name: str) -> np.ndarray:
-        return blocks.column(name).combine_chunks().flatten().to_numpy(zero_copy_only=False)
-
     raw = np.frombuffer(b"".join(blocks.column("digests").to_pylist()), np.uint8).reshape(-1, _DIGEST_BYTES)
     digests = np.zeros((len(raw), 8), np.uint8)
     digests[:, :_DIGEST_BYTES] = raw
-    digests, nodes = digests.view("<i8").ravel(), np.repeat(joined("nodes"), joined("sizes"))
+    digests, nodes = digests.view("<i8").ravel(), np.repeat(_joined(blocks, "nodes"), _joined(blocks, "sizes"))
     order = np.lexsort((nodes, digests))
     digests, nodes = digests[order], nodes[order]
     new = np.ones(len(digests), bool)
@@ -196,21 +197,29 @@ def _repeated(blocks: pa.Table) -> pa.Table:
     _, at, count = np.unique(digests, return_inverse=True, return_counts=True)
     count = count[at]
     codes = (np.minimum(count, (1 << COUNT_BITS) - 1) << DIGEST_BITS) | digests
-    late = np.unique(np.stack([joined("late_nodes"), joined("late")]), axis=1)
+    late = np.unique(np.stack([_joined(blocks, "late_nodes"), _joined(blocks, "late")]), axis=1)
     nodes = np.concatenate([nodes, late[0]])
     codes = np.concatenate([codes, late[1]])
     single = np.concatenate([count == 1, np.zeros(late.shape[1], bool)])
-    singles_of, singles = np.unique(nodes[single], return_counts=True)
-    order = np.argsort(nodes[~single], kind="stable")
-    named, lists = _lists(nodes[~single][order], codes[~single][order])
-    empty = pa.array([[]] * len(singles_of), _LONGS)
-    return pa.table(
-        {
-            "node": pa.array(np.concatenate([singles_of, named])),
-            "singles": pa.array(np.concatenate([singles, np.zeros(len(named), np.int64)])),
-            "codes": pa.chunked_array([empty, lists.cast(_LONGS)]).combine_chunks(),
-        }
-    )
+    alone, singles = np.unique(nodes[single], return_counts=True)
+    nodes, codes = nodes[~single], codes[~single]
+    columns = {"part": np.arange(parts, dtype=np.int32)}
+    for owners, values in (("alone", {"alone": alone, "singles": singles}), ("nodes", {"nodes": nodes, "codes": codes})):
+        part = values[owners] % parts
+        order = np.argsort(part, kind="stable")
+        ends = pa.array(np.searchsorted(part[order], np.arange(parts + 1)).astype(np.int32))
+        columns |= {name: pa.ListArray.from_arrays(ends, pa.array(v[order])) for name, v in values.items()}
+    return pa.table(columns)
+
+
+def _gathered(blocks: pa.Table) -> pa.Table:
+    """Per node that shares a digest: how many digests are its own, and the codes of the others, rarest first."""
+    nodes, codes = _joined(blocks, "nodes"), _joined(blocks, "codes")
+    order = np.lexsort((codes, nodes))
+    named, lists = _lists(nodes[order], codes[order])
+    alone, at = np.unique(np.concatenate([named, _joined(blocks, "alone")]), return_inverse=True)
+    singles = np.bincount(at[len(named) :], _joined(blocks, "singles"), len(alone)).astype(np.int64)
+    return pa.table({"node": named, "singles": singles[at[: len(named)]], "codes": lists})
 
 
 def prefix_size(n: int, percent: int) -> int:
@@ -224,10 +233,9 @@ def prefixes(documents: DataFrame, counted: DataFrame, size: int, percent: int)
     total = nodes.agg(F.sum("n")).first()[0] or 0
     parts = 1 + total // PART_SHINGLES
     blocks = _dealt(documents, size, percent, common_digests(counted), parts)
-    found = blocks.groupBy("part").applyInArrow(_repeated, "node long, singles long, codes array<long>")
-    found = found.groupBy("node").agg(
-        F.sum("singles").alias("singles"), F.sort_array(F.flatten(F.collect_list("codes"))).alias("codes")
-    )
+    schema = "part int, alone array<long>, singles array<long>, nodes array<long>, codes array<long>"
+    found = blocks.groupBy("part").applyInArrow(lambda rows: _repeated(rows, parts), schema)
+    found = found.groupBy("part").applyInArrow(_gathered, "node long, singles long, codes array<long>")
     room = F.expr(f"cast(n - ({percent} * n + 99) div 100 + 1 - singles as int)")
     return (
         found.join(nodes, "node")
