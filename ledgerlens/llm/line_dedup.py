@@ -11,12 +11,15 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .bit_table import bit_table, in_table
 from .corpus import document_key, join_side, stored
+from .memo import forget_words
 
 #: Shorter clauses are skipped: by themselves they stay, and they don't end a run.
 MIN_WORDS = 3
@@ -51,7 +54,22 @@ def text_units(text: str, min_words: int) -> Iterator[tuple[int, int | None, int
         yield _digest(line, 1), None, start, min(end + 1, len(text)), len(line)
 
 
-def units(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def _digests(documents: DataFrame, min_words: int) -> DataFrame:
+    """``key``: the digest of every unit, without its place."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_words()
+        for batch in batches:
+            found = [unit[0] for text in batch.column("text").to_pylist() for unit in text_units(text or "", min_words)]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64())], names=["key"])
+
+    return documents.select("text").mapInArrow(run, "key long")
+
+
+def units(documents: DataFrame, repeated: np.ndarray, min_words: int = MIN_WORDS) -> DataFrame:
+    """The units whose digests are in the bit table ``repeated``, with their places."""
+    shared = documents.sparkSession.sparkContext.broadcast(repeated)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [
@@ -59,6 +77,8 @@ def units(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                 for k, text in enumerate(batch.column("text").to_pylist())
                 for unit in text_units(text or "", min_words)
             ]
+            found = np.array([r[1] for r in rows], np.int64)
+            rows = [rows[k] for k in np.flatnonzero(in_table(shared.value, found.view(np.uint64)))]
             at, digest, number, start, end, words = zip(*rows) if rows else ((),) * 6
             own = pa.array(at, pa.int64())
             yield pa.RecordBatch.from_arrays(
@@ -85,7 +105,9 @@ def repeated_units(
     have no units.  Rows that repeat in full are one document, whose units are
     listed once.
     """
-    found = stored(units(documents, min_words), "text-units")
+    # Digests are counted alone; only the few repeated ones are shuffled with their places.
+    repeated = bit_table(_digests(documents, min_words).groupBy("key").count().where("count > 1"))
+    found = stored(units(documents, repeated, min_words), "text-units")
     first = found.groupBy("digest").agg(
         F.min(F.struct("doc_id", "text_key", "start")).alias("first"), F.count("*").alias("copies")
     )
@@ -95,10 +117,11 @@ def repeated_units(
     run = Window.partitionBy("doc_id", "text_key", "run")
     return (
         later.withColumn("run", F.col("number") - F.row_number().over(inside.orderBy(F.asc_nulls_last("number"))))
-        .withColumn("passage_words", F.sum("n_words").over(run))
+        .withColumn("passage_words", F.when(F.col("number").isNotNull(), F.sum("n_words").over(run)))
         .where(F.col("number").isNull() | (F.col("passage_words") >= min_passage_words))
         .select(
             *("doc_id", "text_key", "start", "end", "n_words"),
+            (F.coalesce("passage_words", "n_words") >= min_passage_words).alias("passage"),
             F.col("first.doc_id").alias("first_doc_id"),
             F.col("first.start").alias("first_start"),
         )
@@ -111,18 +134,22 @@ def _united(spans: list[dict[str, int]]) -> list[dict[str, int]]:
     for span in spans:
         if out and span["start"] <= out[-1]["end"]:
             out[-1]["end"] = max(out[-1]["end"], span["end"])
+            out[-1]["passage"] |= span["passage"]
         else:
             out.append(span)
     return out
 
 
 def remove_repeated_units(documents: DataFrame, **limits: int) -> DataFrame:
-    """doc_id, the text without its repeated lines and passages, and ``removed``: their original offsets."""
+    """doc_id, the text without its repeated lines and passages, and ``removed``: their original offsets.
+
+    ``passage`` tells whether a removed span holds a whole passage or just short lines.  A NULL text stays NULL.
+    """
     spans = repeated_units(documents, **limits).groupBy(F.struct("doc_id", "text_key").alias("key"))
-    spans = stored(spans.agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed")), "removed-spans")
+    spans = stored(spans.agg(F.sort_array(F.collect_set(F.struct("start", "end", "passage"))).alias("removed")), "removed-spans")
     rows = documents.select("doc_id", "text", document_key().alias("row_key"))
     rows = rows.join(join_side(spans, "size(removed)"), rows.row_key == spans.key, "left").select(
-        "doc_id", "text", F.coalesce("removed", F.array().cast("array<struct<start:int,end:int>>")).alias("removed")
+        "doc_id", "text", F.coalesce("removed", F.array().cast("array<struct<start:int,end:int,passage:boolean>>")).alias("removed")
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,4 +166,4 @@ def remove_repeated_units(documents: DataFrame, **limits: int) -> DataFrame:
                 names=["doc_id", "text", "removed"],
             )
 
-    return rows.mapInArrow(run, "doc_id long, text string, removed array<struct<start:int,end:int>>")
+    return rows.mapInArrow(run, "doc_id long, text string, removed array<struct<start:int,end:int,passage:boolean>>")

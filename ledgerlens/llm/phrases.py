@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .bit_table import bit_table, in_table
 from .corpus import stored
 from .memo import forget_words
 from .words import hash_words, mix, slices
@@ -26,9 +27,6 @@ TOP = 2_000
 UNKNOWN_LANGUAGE = "und"
 #: Suffixes in a group of subtrees; one takes about 150 bytes while its subtree is built.
 GROUP_SUFFIXES = 2_000_000
-#: Frequent words and prefixes are looked up by their hash in bit tables of this fixed size.  Two that share a bit
-#: only let some suffixes through that are dropped after counting.
-TABLE_BITS = 1 << 26
 #: Prefixes are assigned to groups by the last bits of their hash.
 CLASSES = 1 << 16
 #: Words that a task combines before it passes them on.
@@ -75,22 +73,6 @@ def word_counts(documents: DataFrame) -> DataFrame:
     return rows.groupBy("lang", "lang_key", "word", "code").agg(F.sum("n").alias("n"))
 
 
-def _bit_table(keys: DataFrame) -> np.ndarray:
-    """Bits at the hashes ``key``, as bytes: a table of fixed size, whatever the number of keys."""
-    at = F.pmod("key", F.lit(TABLE_BITS)) + 1  # Spark's bitmaps count from 1
-    rows = keys.groupBy(F.bitmap_bucket_number(at).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits"))
-    table = np.zeros(TABLE_BITS // 8, np.uint8)
-    for row in rows.toLocalIterator():
-        own = np.frombuffer(row.bits, np.uint8)
-        table[(row.block - 1) * len(own) :][: len(own)] = own
-    return table
-
-
-def _in_table(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    at = (keys % np.uint64(TABLE_BITS)).astype(np.int64)
-    return (table[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
-
-
 def _word_keys(langs: np.ndarray, words: np.ndarray) -> np.ndarray:
     return mix(langs * _STEP + words)
 
@@ -121,7 +103,7 @@ def _frequent_runs(batches: Iterator[pa.RecordBatch], table: np.ndarray) -> Iter
 
 def _marked(langs: list[np.ndarray], words: list[np.ndarray], table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     lang, word = np.concatenate(langs), np.concatenate(words)
-    return lang, word, (word != _BREAK) & _in_table(table, _word_keys(lang, word))
+    return lang, word, (word != _BREAK) & in_table(table, _word_keys(lang, word))
 
 
 def prefix_counts(documents: DataFrame, frequent_words: np.ndarray) -> DataFrame:
@@ -170,7 +152,7 @@ def _suffixes(
         word_table, pair_table, first, groups = shared.value
         for lang, word, good in _frequent_runs(batches, word_table):
             pairs = _pair_keys(lang, word)
-            linked = good[:-1] & good[1:] & _in_table(pair_table, pairs)
+            linked = good[:-1] & good[1:] & in_table(pair_table, pairs)
             at = np.flatnonzero(linked)
             going = np.ones(len(at), bool)
             columns = [word[at]]
@@ -245,11 +227,11 @@ def phrase_counts(documents: DataFrame, words: DataFrame, min_count: int = MIN_C
             lang, code = (batch.column(c).to_numpy().view(np.uint64) for c in ("lang_key", "code"))
             yield pa.RecordBatch.from_arrays([pa.array(_word_keys(lang, code).view(np.int64))], names=["key"])
 
-    word_table = _bit_table(often.mapInArrow(keyed, "key long"))
+    word_table = bit_table(often.mapInArrow(keyed, "key long"))
     pairs = stored(prefix_counts(documents, word_table).where(F.col("n") >= min_count), "phrase-prefixes")
     sizes = pairs.groupBy(F.pmod("key", F.lit(CLASSES)).alias("kind")).agg(F.sum("n").alias("n")).collect()
     first, groups = group_prefixes({r.kind: r.n for r in sizes}, budget)
-    suffixes = _suffixes(documents, word_table, _bit_table(pairs), first, groups)
+    suffixes = _suffixes(documents, word_table, bit_table(pairs), first, groups)
     counted = suffixes.groupBy("group").applyInArrow(
         lambda rows: _subtree_counts(rows, min_count), "lang_key long, words array<long>, n long"
     )

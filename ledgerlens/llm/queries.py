@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .chat_format import canonical_turns, format_conversations, read_back
@@ -104,6 +104,11 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *counts, F.sha2(span_text(base), 256).alias("base_sha256"), span_text("spans").alias("spans"))
 
 
+def _removed_characters(passage: bool) -> Column:
+    own = F.filter("removed", lambda s: s["passage"] == passage)
+    return F.aggregate(own, F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines and passages that came earlier: a digest of what stays, and what went."""
     kept = remove_repeated_units(read_table(spark, data_dir, "documents"))
@@ -111,6 +116,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id",
         F.length("text").cast("long").alias("n_chars"),
         F.sha2("text", 256).alias("text_sha256"),
+        *(_removed_characters(passage).alias(f"n_{name}_chars") for name, passage in (("line", False), ("passage", True))),
         F.array_join(F.transform("removed", lambda s: F.concat_ws(":", s["start"], s["end"])), ",").alias("removed"),
     )
 

@@ -171,7 +171,7 @@ def test_repeated_passages(documents, nothing, texts):
     for r in remove_repeated_units(documents).collect():
         if r.doc_id in texts and texts[r.doc_id]:
             text, done = "", 0
-            for start, end in r.removed:
+            for start, end, _ in r.removed:
                 text, done = text + texts[r.doc_id][done:start], end
             assert r.text == text + texts[r.doc_id][done:]
     assert repeated_units(nothing).count() == 0
@@ -188,6 +188,7 @@ def test_short_repeated_lines_go_and_short_clauses_stay(spark, tmp_path):
     expected = {**texts, 2: texts[2].replace("read more, here!\n", ""), 3: ""}
     found = {r.doc_id: r for r in repeated_passages(spark, str(tmp_path)).collect()}
     assert {k: r.text_sha256 for k, r in found.items()} == {k: t if t is None else brute.sha256(t) for k, t in expected.items()}
+    assert [(r.n_line_chars, r.n_passage_chars) for _, r in sorted(found.items())][:3] == [(0, 0), (17, 0), (26, 0)]
     assert found[1].removed == "" and found[2].removed.count(":") == 1 and found[3].removed == f"0:{len(texts[3])}"
 
 
