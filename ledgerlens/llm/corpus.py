@@ -13,26 +13,30 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-#: Rows that Python functions get at once: whole texts are long, and each task holds a few copies of a batch.
-BATCH_ROWS = 1_000
-_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+#: Rows and bytes that Python functions get at once: texts may be very long, and each task holds a few copies of a batch.
+BATCH_LIMITS = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+}
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder below the shared work folder and read it back.
 
     Later passes then start from the written table: a lost executor costs one re-read, and the
-    optimizer knows the table's size when it chooses a join.  While it is written, Python functions get
-    ``BATCH_ROWS`` rows at a time; the session's own setting returns afterwards.
+    optimizer knows the table's size when it chooses a join.  While it is written, ``BATCH_LIMITS``
+    hold for Python functions; the session's own settings return afterwards.
     """
     spark = df.sparkSession
     path = work_path(spark, "corpus", f"{name}-{run_id()}")
-    usual = spark.conf.get(_BATCH_SETTING)
-    spark.conf.set(_BATCH_SETTING, BATCH_ROWS)
+    usual = {name: spark.conf.get(name) for name in BATCH_LIMITS}
+    for name, limit in BATCH_LIMITS.items():
+        spark.conf.set(name, limit)
     try:
         df.write.parquet(path)
     finally:
-        spark.conf.set(_BATCH_SETTING, usual)
+        for name, limit in usual.items():
+            spark.conf.set(name, limit)
     return spark.read.schema(df.schema).parquet(path)
 
 

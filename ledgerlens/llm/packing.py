@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .corpus import stored
-from .memo import WordMemo
+from .memo import WordMemo, kept_by_worker
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
@@ -108,7 +107,7 @@ def plan_sequences(
     return plan
 
 
-@lru_cache(maxsize=2)
+@kept_by_worker
 def _word_ids(tokenizer_file: str) -> WordMemo:
     """Token ids of a word as little-endian 32-bit values; the tokenizer never joins words."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .corpus import stored
+from .memo import forget_words
 
 KINDS = ("email", "ip", "card", "phone", "secret")
 BASE_KINDS = KINDS[:4]
@@ -114,6 +115,7 @@ _SPANS = "spans array<struct<start:int,kind:int,end:int>>, candidates array<stru
 
 
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    forget_words()
     for batch in batches:
         spans, candidates = [], []
         for text in batch.column("text").to_pylist():

@@ -5,13 +5,12 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from .memo import WordMemo
+from .memo import WordMemo, kept_by_worker
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
@@ -50,7 +49,7 @@ def count_tokens(segment: str, ranks: dict[str, int]) -> int:
     return count
 
 
-@lru_cache(maxsize=2)
+@kept_by_worker
 def _counter(model_file: str) -> WordMemo:
     from sentencepiece import SentencePieceProcessor
 
