@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .bit_table import bit_table, in_table
-from .corpus import document_key, join_side, stored
+from .corpus import document_key, stored
 from .memo import forget_words
 
 #: Shorter clauses are skipped: by themselves they stay, and they don't end a run.
@@ -148,7 +148,8 @@ def remove_repeated_units(documents: DataFrame, **limits: int) -> DataFrame:
     spans = repeated_units(documents, **limits).groupBy(F.struct("doc_id", "text_key").alias("key"))
     spans = stored(spans.agg(F.sort_array(F.collect_set(F.struct("start", "end", "passage"))).alias("removed")), "removed-spans")
     rows = documents.select("doc_id", "text", document_key().alias("row_key"))
-    rows = rows.join(join_side(spans, "size(removed)"), rows.row_key == spans.key, "left").select(
+    # Spans grow with the documents, so both sides are always sorted and merged.
+    rows = rows.join(spans.hint("merge"), rows.row_key == spans.key, "left").select(
         "doc_id", "text", F.coalesce("removed", F.array().cast("array<struct<start:int,end:int,passage:boolean>>")).alias("removed")
     )
 
