@@ -226,31 +226,35 @@ def adjust_pvalues(p: str, method: str = "BH", family: Sequence[str] = (), tie_k
     """Adjusted p-values within each family as a column expression (window over the family).
 
     Methods: bonferroni, holm, hochberg, BH (also fdr), BY and none.  Families are small (the
-    pairs of one test), so the windows run on reduced rows.  Hommel's method needs the whole
-    family at once; see ``hommel_adjust``.
+    pairs of one test), so the windows run on reduced rows.  An undefined p-value stays NULL and
+    doesn't count as a comparison.  Hommel's method needs the whole family at once; see ``hommel_adjust``.
     """
     fam = Window.partitionBy(*family) if family else Window.partitionBy(F.lit(0))
-    order = [F.col(p), *[F.col(c) for c in tie_key]]
+    order = [F.asc_nulls_last(p), *[F.col(c) for c in tie_key]]
     asc = fam.orderBy(*order)
     i = F.row_number().over(asc)
-    m = F.count(F.lit(1)).over(fam)
+    m = F.count(p).over(fam)
     pc = F.col(p)
+
+    def adjusted(value: Column) -> Column:
+        return F.when(pc.isNotNull(), F.least(F.lit(1.0), value))
+
     up_to = asc.rowsBetween(Window.unboundedPreceding, 0)
     from_here = asc.rowsBetween(0, Window.unboundedFollowing)
     method = {"fdr": "BH"}.get(method, method)
     if method == "none":
         return pc
     if method == "bonferroni":
-        return F.least(F.lit(1.0), m * pc)
+        return adjusted(m * pc)
     if method == "holm":
-        return F.least(F.lit(1.0), F.max((m - i + 1) * pc).over(up_to))
+        return adjusted(F.max((m - i + 1) * pc).over(up_to))
     if method == "hochberg":
-        return F.least(F.lit(1.0), F.min((m - i + 1) * pc).over(from_here))
+        return adjusted(F.min((m - i + 1) * pc).over(from_here))
     if method in ("BH", "BY"):
         scale = F.lit(1.0)
         if method == "BY":
-            scale = F.aggregate(F.sequence(F.lit(1), m.cast("int")), F.lit(0.0), lambda acc, x: acc + 1.0 / x)
-        return F.least(F.lit(1.0), F.min(m * pc * scale / i).over(from_here))
+            scale = F.aggregate(F.sequence(F.lit(1), F.greatest(m, F.lit(1)).cast("int")), F.lit(0.0), lambda acc, x: acc + 1.0 / x)
+        return adjusted(F.min(m * pc * scale / i).over(from_here))
     raise ValueError(f"unknown adjustment method {method!r}")
 
 
@@ -262,7 +266,10 @@ def hommel_adjust(df: DataFrame, p: str, family: Sequence[str] = ()) -> DataFram
 
     def per_family(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.copy()
-        pdf["p_adj"] = dist.hommel(pdf[p].to_numpy(dtype=float))
+        known = pdf[p].notna().to_numpy()
+        pdf["p_adj"] = np.nan
+        if known.any():
+            pdf.loc[known, "p_adj"] = dist.hommel(pdf.loc[known, p].to_numpy(dtype=float))
         return pdf
 
     out = base.groupBy(*fam).applyInPandas(per_family, schema)

@@ -138,48 +138,6 @@ def fit_ets(y: np.ndarray, h: int, m: int = WEEK) -> tuple[np.ndarray, str]:
     return best[1], best[2]
 
 
-# --------------------------------------------------------------------------- additive changepoint model
-
-
-def _fourier(t: np.ndarray, period: float, order: int) -> np.ndarray:
-    cols = []
-    for k in range(1, order + 1):
-        cols += [np.sin(2 * math.pi * k * t / period), np.cos(2 * math.pi * k * t / period)]
-    return np.column_stack(cols) if cols else np.empty((t.size, 0))
-
-
-def _additive_design(t: np.ndarray, changepoints: np.ndarray, span: float, yearly: bool) -> np.ndarray:
-    parts = [np.ones_like(t), t / span, np.maximum(0.0, t[:, None] - changepoints[None, :]) / span, _fourier(t, 7.0, 3)]
-    if yearly:
-        parts.append(_fourier(t, 365.25, 10))
-    return np.column_stack(parts)
-
-
-def fit_additive(y: np.ndarray, h: int, n_changepoints: int = 25, ridge: float = 10.0) -> tuple[np.ndarray, str]:
-    """Piecewise-linear trend with changepoints plus weekly (and yearly) Fourier terms.
-
-    Changepoints sit evenly in the first 80% of the history; their slope changes are shrunk by
-    a ridge penalty, the regularised least-squares counterpart of a Laplace prior.
-    """
-    n = y.size
-    if n < 14:
-        return np.full(h, float(y[-1])), "too short"
-    t = np.arange(n, dtype=float)
-    span = max(1.0, t[-1])
-    cps = np.linspace(0, 0.8 * t[-1], n_changepoints + 2)[1:-1]
-    yearly = n >= 2 * 365
-    x = _additive_design(t, cps, span, yearly)
-    scale = max(1e-12, float(np.abs(y).max()))
-    penalty = np.zeros(x.shape[1])
-    penalty[2 : 2 + cps.size] = ridge
-    penalty[2 + cps.size :] = 0.1
-    a = np.vstack([x, np.diag(np.sqrt(penalty))])
-    b = np.concatenate([y / scale, np.zeros(x.shape[1])])
-    coef, *_ = np.linalg.lstsq(a, b, rcond=None)
-    tf = np.arange(n, n + h, dtype=float)
-    return _additive_design(tf, cps, span, yearly) @ coef * scale, f"changepoints={n_changepoints}"
-
-
 # --------------------------------------------------------------------------- MARS
 
 
@@ -249,7 +207,6 @@ def spread_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 FITTERS: dict[str, Callable[[np.ndarray, int], tuple[np.ndarray, str]]] = {
     "ets": fit_ets,
-    "additive": fit_additive,
     "mars": fit_mars,
 }
 

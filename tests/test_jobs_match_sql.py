@@ -23,6 +23,7 @@ CASES = {
     "top_month": (dashboard.top_month, dashboard.TOP_MONTH_SQL),
     "monthly_tx_change": (dashboard.monthly_tx_change, dashboard.MONTHLY_TX_CHANGE_SQL),
     "dashboard_key_stats": (dashboard.dashboard_key_stats, dashboard.DASHBOARD_KEY_STATS_SQL),
+    "dashboard_cube": (dashboard.dashboard_cube, dashboard.DASHBOARD_CUBE_SQL),
     "segment_activity": (dashboard.segment_activity, dashboard.SEGMENT_ACTIVITY_SQL),
     "cohort_retention": (dashboard.cohort_retention, dashboard.COHORT_RETENTION_SQL),
     "cohort_retention_partnership": (

@@ -1,0 +1,48 @@
+"""Forecasts from sums of products, on planted series: their accuracy, and that they follow the amounts' scale."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from ledgerlens.operators import forecast as fc
+from ledgerlens.operators.regression_forecast import backtest_additive, backtest_arima
+
+START = dt.date(2023, 1, 1)
+
+
+@pytest.fixture(scope="module")
+def split(spark):
+    """Two years of a weekly cycle with 1% noise, a bent trend, a constant and a short series, invented."""
+    rng = np.random.default_rng(8)
+    days = np.arange(730)
+    series = {
+        "week": 500 + 100 * np.sin(2 * np.pi * days / 7) + rng.normal(0, 2, 730),
+        "bend": np.maximum(0, days - 300) * 2.0 + rng.normal(0, 5, 730),
+        None: np.full(730, 42.0),
+        "short": np.arange(12.0),
+    }
+    rows = [(k, START + dt.timedelta(days=t), float(y)) for k, ys in series.items() for t, y in enumerate(ys)]
+    return fc.time_split(spark.createDataFrame(rows, "k string, date date, y double"), ["k"], 0.95).cache()
+
+
+@pytest.mark.parametrize("fit", [backtest_additive, backtest_arima])
+def test_planted_series(split, fit):
+    found = fit(split, ["k"]).toPandas()
+    assert len(found) == split.where("split = 'test'").count()
+    rmse = found.assign(e=found.residual**2).groupby("k", dropna=False).e.mean() ** 0.5
+    assert rmse["week"] < 20 and rmse["bend"] < 60
+    assert np.allclose(found[found.k.isna()].prediction, 42)
+    short = found[found.k == "short"]
+    assert set(short.status) == {"too short"} and short.prediction.isna().all()
+
+
+@pytest.mark.parametrize("fit", [backtest_additive, backtest_arima])
+def test_predictions_follow_the_unit_and_ignore_test_values(split, fit):
+    value = F.when(F.col("split") == "train", 2 * F.col("y")).otherwise(-7.0)
+    once, twice = (fit(s, ["k"]).orderBy("k", "date").toPandas() for s in (split, split.withColumn("y", value)))
+    assert np.allclose(2 * once.prediction, twice.prediction, rtol=1e-6, equal_nan=True)
+    assert (once.spec == twice.spec).all()

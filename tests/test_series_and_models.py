@@ -72,12 +72,12 @@ def test_per_key_models_recover_planted_signal(spark):
     weekly = spark.createDataFrame(rows, "k string, date date, y double")
     filled = s.fill_daily(weekly, ["k"], ["y"])
     split = fc.time_split(filled, ["k"], 0.9)
-    out = md.backtest_models(split, ["k"], ["ets", "additive", "mars"]).toPandas()
+    out = md.backtest_models(split, ["k"], ["ets", "mars"]).toPandas()
     a = out[out.k == "a"]
     assert set(a["status"]) == {"ok"}
     # Repeating the last value is off by 7.3 a day; a fit of trend and season must do far better.
     errors = a.groupby("model")["residual"].apply(lambda r: r.abs().mean())
-    assert errors["ets"] < 1 and errors["additive"] < 1
+    assert errors["ets"] < 1
     # Hinges follow the trend but not the week, whose mean size is 5.1.
     assert errors["mars"] < 6
     short = out[out.k == "short"]
