@@ -470,70 +470,162 @@ def normality_from_moments(
 # --------------------------------------------------------------------------- selection
 
 
-def compare_groups(
-    values: DataFrame,
+ANOVA, WELCH, KRUSKAL = "One-way ANOVA", "Welch ANOVA", "Kruskal-Wallis"
+
+# How the test is chosen: by the data, forced by the analyst, or by the stricter notebook rule.
+TEST_CHOICES = ("auto", "parametric", "nonparametric", "notebook")
+
+
+def choose_tests(
+    kept: DataFrame,
     summary: DataFrame,
     group: str,
     value: str,
-    by: Sequence[str] = (),
+    keys: Sequence[str],
+    choices: Sequence[str] = ("auto",),
     clt_n: int = 30,
+    notebook_n: int = 20,
     normality_cap: int = 5000,
     seed: int = 1234,
 ) -> DataFrame:
-    """Choose and run the group test per key, the dashboard's way.
+    """The test that each choice leads to, per key: ``keys..., choice, n, k, test, test_name``.
+
+    * auto: groups count as normal when all have ``clt_n`` rows (suffix ' (CLT)') or all pass
+      Shapiro-Wilk.  Normal groups with Bartlett p >= 0.05 get an ANOVA, other normal ones Welch's
+      test and the rest Kruskal-Wallis.
+    * parametric: the same with every group taken as normal.
+    * nonparametric: Kruskal-Wallis.
+    * notebook: an ANOVA for equal variances when all groups have ``notebook_n`` rows or pass
+      Shapiro-Wilk, otherwise Kruskal-Wallis.
 
-    Normal when every group has at least ``clt_n`` rows (suffix ' (CLT)') or every group passes
-    Shapiro-Wilk.  Normal with Bartlett p >= 0.05: one-way ANOVA; normal otherwise: Welch;
-    otherwise Kruskal-Wallis.  Shapiro-Wilk runs only for keys that have a small group.
+    Shapiro-Wilk runs only for keys with a group too small for the size rules.
     """
-    s = _scoped(summary, by)
-    v = _scoped(values, by)
-    keys = _keys(by)
-    sizes = s.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("k"), F.sum("n").alias("n"), (F.min("n") >= clt_n).alias("clt")
+    unknown = set(choices) - set(TEST_CHOICES)
+    if unknown:
+        raise ValueError(f"unknown test choices {sorted(unknown)}; expected some of {TEST_CHOICES}")
+    keys = list(keys)
+    sizes = summary.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("k"), F.sum("n").alias("n"), F.min("n").alias("smallest")
     ).where(F.col("k") >= 2)
-    needs_test = sizes.where(~F.col("clt")).select(*keys)
-    tested_values = join_null_safe(kept_values(v, s, group, keys), needs_test, keys, "left_semi")
-    normal = normality_by_group(tested_values, group, value, keys, normality_cap, seed).groupBy(*keys).agg(
-        F.min(F.col("passes").cast("int")).alias("all_pass")
-    )
-    bart = bartlett_test(s, keys).select(*keys, F.col("p_value").alias("bartlett_p"))
-    aov = anova(s, keys).select(*keys, F.col("f_stat").alias("a_f"), F.col("df1").alias("a_df1"), F.col("df2").alias("a_df2"), F.col("p_value").alias("a_p"), "eta_sq")
-    wel = welch_anova(s, keys).select(*keys, F.col("f_stat").alias("w_f"), F.col("df1").alias("w_df1"), F.col("df2").alias("w_df2"), F.col("p_value").alias("w_p"))
-    kw = kruskal_wallis(kept_values(v, s, group, keys), group, value, keys).select(
-        *keys, F.col("statistic").alias("k_h"), F.col("df").alias("k_df"), F.col("p_value").alias("k_p"), "epsilon_sq"
-    )
-    t = sizes
-    for other, how in ((normal, "left"), (bart, "left"), (aov, "inner"), (wel, "inner"), (kw, "inner")):
-        t = join_null_safe(t, other, keys, how)
-    is_normal = F.col("clt") | (F.coalesce(F.col("all_pass"), F.lit(0)) == 1)
-    use_anova = is_normal & F.coalesce(F.col("bartlett_p") >= ALPHA, F.lit(False))
-    use_welch = is_normal & ~use_anova
-    suffix = F.when(F.col("clt"), F.lit(" (CLT)")).otherwise(F.lit(""))
-    test_name = (
-        F.when(use_anova, F.concat(F.lit("One-way ANOVA"), suffix))
-        .when(use_welch, F.concat(F.lit("Welch ANOVA"), suffix))
-        .otherwise(F.lit("Kruskal-Wallis"))
-    )
-
-    def pick(a: Column, w: Column, k: Column) -> Column:
-        return F.when(use_anova, a).when(use_welch, w).otherwise(k)
-
-    p = pick(F.col("a_p"), F.col("w_p"), F.col("k_p"))
-    out = t.select(
+    enough = max([0, *(rows for c, rows in (("auto", clt_n), ("notebook", notebook_n)) if c in choices)])
+    facts = join_null_safe(sizes, bartlett_test(summary, keys).select(*keys, F.col("p_value").alias("bartlett_p")), keys, "left")
+    if enough:
+        small = join_null_safe(kept, sizes.where(F.col("smallest") < enough).select(*keys), keys, "left_semi")
+        passed = normality_by_group(small, group, value, keys, normality_cap, seed).groupBy(*keys).agg(
+            F.bool_and("passes").alias("all_pass")
+        )
+        facts = join_null_safe(facts, passed, keys, "left")
+    else:
+        facts = facts.withColumn("all_pass", F.lit(False))
+    choice, smallest = F.col("choice"), F.col("smallest")
+    passes = F.coalesce(F.col("all_pass"), F.lit(False))
+    equal_spread = F.coalesce(F.col("bartlett_p") >= ALPHA, F.lit(False))
+    normal = (
+        F.when(choice == "parametric", True)
+        .when(choice == "nonparametric", False)
+        .when(choice == "notebook", ((smallest >= notebook_n) | passes) & equal_spread)
+        .otherwise((smallest >= clt_n) | passes)
+    )
+    test = F.when(normal & equal_spread, ANOVA).when(normal, WELCH).otherwise(KRUSKAL)
+    suffix = (
+        F.when(choice.isin("parametric", "nonparametric"), " (forced)")
+        .when((choice == "auto") & (smallest >= clt_n), " (CLT)")
+        .otherwise("")
+    )
+    return facts.withColumn("choice", F.explode(F.array(*[F.lit(c) for c in choices]))).select(
         *keys,
+        "choice",
         F.col("n").cast("long").alias("n"),
         F.col("k").cast("long").alias("k"),
-        test_name.alias("test_name"),
-        pick(F.col("a_f"), F.col("w_f"), F.col("k_h")).alias("statistic"),
-        pick(F.col("a_df1"), F.col("w_df1"), F.col("k_df")).cast("double").alias("df1"),
-        pick(F.col("a_df2"), F.col("w_df2"), F.lit(None)).cast("double").alias("df2"),
-        p.alias("p_value"),
-        F.when(use_anova | use_welch, F.lit("eta^2")).otherwise(F.lit("epsilon^2")).alias("effect_size_name"),
-        pick(F.col("eta_sq"), F.lit(None).cast("double"), F.col("epsilon_sq")).alias("effect_size"),
-        decision(p).alias("decision"),
+        test.alias("test"),
+        F.concat(test, suffix).alias("test_name"),
+    )
+
+
+def run_tests(kept: DataFrame, summary: DataFrame, chosen: DataFrame, group: str, value: str, keys: Sequence[str]) -> DataFrame:
+    """Results of the chosen tests; rows are ranked only for keys that end in Kruskal-Wallis."""
+    keys = list(keys)
+    no_number = F.lit(None).cast("double")
+
+    def result(df: DataFrame, test: str, statistic: str, df1: str, df2: Column, name: str, size: Column) -> DataFrame:
+        return df.select(
+            *keys,
+            F.lit(test).alias("test"),
+            F.col(statistic).alias("statistic"),
+            F.col(df1).cast("double").alias("df1"),
+            df2.cast("double").alias("df2"),
+            "p_value",
+            F.lit(name).alias("effect_size_name"),
+            size.alias("effect_size"),
+        )
+
+    to_rank = chosen.where(F.col("test") == KRUSKAL).select(*keys).distinct()
+    ranked = kruskal_wallis(join_null_safe(kept, to_rank, keys, "left_semi"), group, value, keys)
+    results = (
+        result(anova(summary, keys), ANOVA, "f_stat", "df1", F.col("df2"), "eta^2", F.col("eta_sq"))
+        .unionByName(result(welch_anova(summary, keys), WELCH, "f_stat", "df1", F.col("df2"), "eta^2", no_number))
+        .unionByName(result(ranked, KRUSKAL, "statistic", "df", no_number, "epsilon^2", F.col("epsilon_sq")))
     )
-    return _unscoped(out, by)
+    return join_null_safe(chosen, results, [*keys, "test"]).select(
+        *keys,
+        "choice",
+        "n",
+        "k",
+        "test_name",
+        "statistic",
+        "df1",
+        "df2",
+        "p_value",
+        "effect_size_name",
+        "effect_size",
+        decision(F.col("p_value")).alias("decision"),
+    )
+
+
+def compare_groups(
+    values: DataFrame,
+    summary: DataFrame,
+    group: str,
+    value: str,
+    by: Sequence[str] = (),
+    choices: Sequence[str] | None = None,
+) -> DataFrame:
+    """Choose and run the group test per key.
+
+    ``choices`` names ways to choose (see ``choose_tests``) and gives one row for each, in a column
+    ``choice``.  Without it the data decide, and the column is left out.
+    """
+    s = _scoped(summary, by)
+    keys = _keys(by)
+    kept = kept_values(_scoped(values, by), s, group, keys)
+    chosen = choose_tests(kept, s, group, value, keys, choices or ("auto",))
+    out = run_tests(kept, s, chosen, group, value, keys)
+    return _unscoped(out if choices else out.drop("choice"), by)
+
+
+def posthoc_pairs(
+    values: DataFrame, summary: DataFrame, overall: DataFrame, group: str, value: str, by: Sequence[str]
+) -> DataFrame:
+    """Every pair of groups behind each rejected test: ``by..., group1, group2, comparison, p_adj``.
+
+    ``overall`` holds one row of ``compare_groups`` per key, best stored, as it is read three times.  Tukey's comparisons follow an ANOVA, Welch
+    t-tests follow Welch's test and rank-sum tests follow Kruskal-Wallis; each runs for its own keys
+    alone, and p-values are adjusted within a key.
+    """
+    by = list(by)
+    rejected = overall.where(F.col("decision") == "Reject H0")
+
+    def after(test: str, df: DataFrame) -> DataFrame:
+        return join_null_safe(df, rejected.where(F.col("test_name").startswith(test)).select(*by), by, "left_semi")
+
+    ranked = after(KRUSKAL, summary)
+    parts = (
+        tukey_hsd(after(ANOVA, summary), group, by),
+        pairwise_welch(after(WELCH, summary), group, by),
+        pairwise_wilcoxon(kept_values(values, ranked, group, by), ranked, group, value, by),
+    )
+    pairs = [p.select(*by, "group1", "group2", "comparison", "p_adj") for p in parts]
+    return pairs[0].unionByName(pairs[1]).unionByName(pairs[2])
 
 
 def posthoc_report(pairs: DataFrame, limit: int = 300, alpha: float = ALPHA) -> tuple[DataFrame, DataFrame]:
@@ -668,10 +760,14 @@ def group_density(values: DataFrame, group: str, value: str, by: Sequence[str] =
 # --------------------------------------------------------------------------- regression
 
 
-def regression(df: DataFrame, y: str, x: str, by: Sequence[str] = (), min_rows: int = 10) -> DataFrame:
+def regression(
+    df: DataFrame, y: str, x: str, by: Sequence[str] = (), min_rows: int = 10, few_keys: bool = False
+) -> DataFrame:
     """Least squares of ``y`` on ``x`` per key with slope test, R² and effect size.
 
-    Keys with under ``min_rows`` complete rows or a constant ``x`` are left out.  The error sum
+    Keys with under ``min_rows`` complete rows or a constant ``x`` are left out.  A constant ``y`` has slope 0
+    and no p-value.  ``few_keys`` promises that the keys come from a short list, not from the data, so
+    that their lines can be broadcast to the rows.  The error sum
     of squares comes from a second pass over residuals rather than from Syy − Sxy²/Sxx, which
     loses precision on near-perfect fits.
     """
@@ -688,7 +784,8 @@ def regression(df: DataFrame, y: str, x: str, by: Sequence[str] = (), min_rows:
     coef = coef.withColumn("slope", F.col("sxy") / F.col("sxx")).withColumn(
         "intercept", F.col("my") - F.col("slope") * F.col("mx")
     )
-    resid = join_null_safe(d, coef.select(*keys, "slope", "intercept"), keys)
+    lines = coef.select(*keys, "slope", "intercept")
+    resid = join_null_safe(d, F.broadcast(lines) if few_keys else lines, keys)
     sse = resid.groupBy(*keys).agg(
         F.sum(F.pow(F.col(y) - F.col("intercept") - F.col("slope") * F.col(x), 2)).alias("sse")
     )
@@ -701,7 +798,7 @@ def regression(df: DataFrame, y: str, x: str, by: Sequence[str] = (), min_rows:
         "intercept",
         "slope",
         se.alias("std_error"),
-        F.try_divide(F.col("slope"), se).alias("t_stat"),
+        F.when(F.col("syy") > 0, F.try_divide(F.col("slope"), se)).alias("t_stat"),
         r2.alias("r_squared"),
     ).withColumn(
         "p_value",
