@@ -17,6 +17,7 @@ from ..functions.parsing import (
     missing_text_to_null,
     nan_to_null,
 )
+from .joins import join_split
 
 CLEAN_COLUMNS = ("customer_id", "date", "amount", "type", "is_weekend", "loaded_at")
 
@@ -86,12 +87,38 @@ def customer_attributes(customers: DataFrame, columns: Sequence[str]) -> DataFra
     return customers.select("customer_id", *columns)
 
 
-def enrich_transactions(clean: DataFrame, customers: DataFrame) -> DataFrame:
+def unknown_customers(raw: DataFrame, customers: DataFrame) -> DataFrame:
+    """Customer ids of the log that the customer export lacks, each once."""
+    return raw.select("customer_id").where(F.col("customer_id").isNotNull()).distinct().join(customers, "customer_id", "left_anti")
+
+
+def rejected_transactions(raw: DataFrame, unknown: DataFrame, few_unknown: bool = False) -> DataFrame:
+    """Log rows that never reach the enriched fact, as delivered, with all their faults in ``reasons``.
+
+    Faults are, in this order: 'customer' (no id), 'date' and 'amount' (missing, unreadable or, for
+    amounts, not above zero) and 'unknown customer' (an id listed in ``unknown``).  With ``few_unknown``
+    that list is broadcast, so that the log isn't shuffled.
+    """
+    listed = unknown.select("customer_id", F.lit(True).alias("_unknown"))
+    if few_unknown:
+        marked = raw.join(F.broadcast(listed), "customer_id", "left")
+    else:
+        marked = join_split(raw, listed, "customer_id", how="left")
+    faults = (
+        F.when(F.col("customer_id").isNull(), "customer"),
+        F.when(event_date(F.col("date")).isNull(), "date"),
+        F.when(~F.coalesce(decimal_amount(F.col("amount")) > 0, F.lit(False)), "amount"),
+        F.when(F.col("_unknown"), "unknown customer"),
+    )
+    return marked.select(*raw.columns, F.array_compact(F.array(*faults)).alias("reasons")).where(F.size("reasons") > 0)
+
+
+def enrich_transactions(clean: DataFrame, customers: DataFrame, log_keys: DataFrame | None = None) -> DataFrame:
     """Clean transactions of known customers with the customer's dashboard attributes.
 
     Inner join on ``customer_id``: rows of unknown customers are dropped.  Tiers keep only their
-    declared levels and carry a 1-4 rank.  The join is left to the planner; with adaptive
-    execution the skewed settlement account is split across tasks by the skew-join rule.
+    declared levels and carry a 1-4 rank.  Rows of very active accounts are spread over many tasks;
+    ``log_keys`` (the raw log's ``customer_id``) lets them be counted without parsing the log.
     """
     cust = customers.select(
         "customer_id",
@@ -106,7 +133,7 @@ def enrich_transactions(clean: DataFrame, customers: DataFrame) -> DataFrame:
         tier("income_bracket"),
         tier_rank("income_bracket"),
     )
-    joined = clean.select("customer_id", "date", "amount", "type").join(cust, "customer_id", "inner")
+    joined = join_split(clean.select("customer_id", "date", "amount", "type"), cust, "customer_id", log_keys)
     return joined.withColumn("month", month_start(F.col("date"))).select(*ENRICHED_COLUMNS)
 
 

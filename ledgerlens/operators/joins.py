@@ -26,3 +26,28 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     if how in ("left_semi", "left_anti", "semi", "anti", "leftsemi", "leftanti"):
         return joined
     return joined.drop(*[f"_r_{k}" for k in keys])
+
+
+def join_split(
+    rows: DataFrame, dimension: DataFrame, key: str, key_rows: DataFrame | None = None, how: str = "inner", parts: int = 1000
+) -> DataFrame:
+    """Join many rows to a table with unique keys, with the rows of frequent keys spread over many tasks.
+
+    A key with more than one in ``parts`` of all rows has its rows split by their content and its
+    dimension row copied to each split.  Fewer than ``parts`` keys can be that frequent, so their list is
+    broadcast at any size.  ``key_rows`` may name a cheaper source of the same keys to count.
+    """
+    keys = (rows if key_rows is None else key_rows).select(key).where(F.col(key).isNotNull())
+    total = keys.agg(F.count(F.lit(1))).scalar()
+    counts = keys.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    frequent = counts.where(F.col("_n") * parts > total).select(
+        key, F.ceil(F.col("_n") * parts / total).cast("int").alias("_splits")
+    )
+    splits = F.coalesce("_splits", F.lit(1))
+    spread = rows.join(F.broadcast(frequent), key, "left").select(
+        *rows.columns, F.pmod(F.xxhash64(*rows.columns), splits).cast("int").alias("_split")
+    )
+    copied = dimension.join(F.broadcast(frequent), key, "left").select(
+        *dimension.columns, F.explode(F.sequence(F.lit(0), splits - 1)).alias("_split")
+    )
+    return spread.join(copied, [key, "_split"], how).drop("_split")

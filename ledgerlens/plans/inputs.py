@@ -21,4 +21,5 @@ def customer_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enriched_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean transactions of known customers with their attributes."""
-    return enrich_transactions(clean_log(spark, data_dir), customer_table(spark, data_dir))
+    log_keys = read_transaction_log(spark, data_dir).select("customer_id")
+    return enrich_transactions(clean_log(spark, data_dir), customer_table(spark, data_dir), log_keys)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ..operators.cleaning import ENRICHED_COLUMNS, filter_dates
 from ..operators.cleaning import dashboard_slice as slice_fact
-from ..operators.cleaning import enrich_transactions as enrich_transactions_op
+from ..operators.cleaning import rejected_transactions as reject_rows
+from ..operators.cleaning import unknown_customers
 from ..operators.features import (
     BEHAVIOUR_COLUMNS,
     behaviour_features,
@@ -23,8 +24,10 @@ from ..operators.features import (
 from ..operators.kpis import distinct_values as distinct_values_op
 from ..operators.sampling import hash_sample
 from ..sources.prepared import prepared_exists, prepared_root, read_prepared, write_fact, write_features
+from ..session import materialize
+from ..sources.tables import read_transaction_log
 from .inputs import clean_log, customer_table, enriched_fact
-from .sql_inputs import with_inputs
+from .sql_inputs import TYPED_LOG_SQL, with_inputs
 
 FEATURE_TABLE_COLUMNS = ("customer_id", *BEHAVIOUR_COLUMNS, "active_products", "app_logins_frequency")
 
@@ -55,6 +58,33 @@ def enrich_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 ENRICH_TRANSACTIONS_SQL = with_inputs("SELECT * FROM enriched", "enriched")
 
 
+BROADCAST_CUSTOMERS = 1_000_000
+
+
+def rejected_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every log row that never reaches the enriched fact, with all its faults, to correct and deliver again."""
+    log = read_transaction_log(spark, data_dir)
+    unknown = materialize(unknown_customers(log, customer_table(spark, data_dir)))
+    return reject_rows(log, unknown, few_unknown=unknown.count() <= BROADCAST_CUSTOMERS)
+
+
+REJECTED_TRANSACTIONS_SQL = with_inputs(
+    """
+SELECT customer_id, date, amount, type, loaded_at, reasons FROM (
+  SELECT *, list_filter([
+      CASE WHEN customer_id IS NULL THEN 'customer' END,
+      CASE WHEN d IS NULL THEN 'date' END,
+      CASE WHEN a IS NULL OR a <= 0 THEN 'amount' END,
+      CASE WHEN customer_id NOT IN (SELECT customer_id FROM customers) THEN 'unknown customer' END],
+    lambda r: r IS NOT NULL) AS reasons
+  FROM typed)
+WHERE len(reasons) > 0
+""",
+    "customers",
+    ctes=TYPED_LOG_SQL,
+)
+
+
 def dashboard_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """March 2023 payments of Gold, Bronze and Silver customers, as the dashboard filters."""
     start, end = "2023-03-01", "2023-03-31"
@@ -88,7 +118,7 @@ def prepare_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     root = prepared_root(spark, data_dir)
     customers = customer_table(spark, data_dir)
     clean = clean_log(spark, data_dir)
-    write_fact(enrich_transactions_op(clean, customers), root)
+    write_fact(enriched_fact(spark, data_dir), root)
     fact = read_prepared(spark, root, "fact")
     totals = behaviour_totals(customer_day_type(fact))
     features = behaviour_features_from_totals(totals, snapshot_date(clean.select("date")))

@@ -12,19 +12,22 @@ _DATE_RE = r"(?s)^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})([ T].*)?$"
 _DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 _TRIM = r"regexp_replace({c}, '^\s+|\s+$', '', 'g')"
 
-CLEAN_SQL = f"""
+# The log as delivered, with the day ``d`` and the amount ``a`` that its text stands for.
+TYPED_LOG_SQL = f"""
+typed AS (
+  SELECT *,
+    CASE WHEN regexp_matches(date, '{_DATE_RE}') THEN
+      CAST(try_strptime(regexp_extract(date, '{_DATE_RE}', 1) || '-' ||
+        lpad(regexp_extract(date, '{_DATE_RE}', 2), 2, '0') || '-' ||
+        lpad(regexp_extract(date, '{_DATE_RE}', 3), 2, '0'), '%Y-%m-%d') AS DATE) END AS d,
+    CASE WHEN regexp_matches({_TRIM.format(c='amount')}, '{_DECIMAL_RE}')
+      THEN TRY_CAST({_TRIM.format(c='amount')} AS DECIMAL(18,2)) END AS a
+  FROM bank_transactions)"""
+
+CLEAN_SQL = f"""{TYPED_LOG_SQL},
 clean AS (
   SELECT customer_id, d AS date, a AS amount, type, isodow(d) >= 6 AS is_weekend, loaded_at
-  FROM (
-    SELECT customer_id, type, loaded_at,
-      CASE WHEN regexp_matches(date, '{_DATE_RE}') THEN
-        CAST(try_strptime(regexp_extract(date, '{_DATE_RE}', 1) || '-' ||
-          lpad(regexp_extract(date, '{_DATE_RE}', 2), 2, '0') || '-' ||
-          lpad(regexp_extract(date, '{_DATE_RE}', 3), 2, '0'), '%Y-%m-%d') AS DATE) END AS d,
-      CASE WHEN regexp_matches({_TRIM.format(c='amount')}, '{_DECIMAL_RE}')
-        THEN TRY_CAST({_TRIM.format(c='amount')} AS DECIMAL(18,2)) END AS a
-    FROM bank_transactions) t
-  WHERE customer_id IS NOT NULL AND d IS NOT NULL AND a > 0
+  FROM typed WHERE customer_id IS NOT NULL AND d IS NOT NULL AND a > 0
 )"""
 
 

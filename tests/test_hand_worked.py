@@ -3,17 +3,26 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import cashflow as cf
 from ledgerlens.operators import kpis
-from ledgerlens.operators.cleaning import clean_transactions, enrich_transactions, filter_dates, load_customers
+from ledgerlens.operators.cleaning import (
+    clean_transactions,
+    enrich_transactions,
+    filter_dates,
+    load_customers,
+    rejected_transactions,
+    unknown_customers,
+)
 from ledgerlens.operators.features import behaviour_features, customer_feature_table, spend_features
+from ledgerlens.operators.joins import join_split
 from ledgerlens.session import EmptyInputError, require_rows
 
-from .fixtures import raw_customers, raw_log
+from .fixtures import HAND_TRANSACTIONS, raw_customers, raw_log
 
 
 @pytest.fixture(scope="module")
@@ -36,6 +45,39 @@ def test_clean_and_enrich_counts(clean, customers):
     assert clean.agg(F.max("date")).first()[0] == dt.date(2023, 3, 6)
 
 
+@pytest.mark.parametrize("few_unknown", [True, False])
+def test_rejected_rows_list_every_fault(spark, customers, few_unknown):
+    rows = [*HAND_TRANSACTIONS, (None, "2023-02-30", "1,000", None), (9, "", None, "Deposit"), (9, "", None, "Deposit")]
+    log = raw_log(spark, rows)
+    found = rejected_transactions(log, unknown_customers(log, customers), few_unknown)
+    assert found.columns == [*log.columns, "reasons"]
+    assert sorted((str(r.customer_id), r.amount or "", r.reasons) for r in found.collect()) == [
+        ("1", "-5", ["amount"]),
+        ("1", "0", ["amount"]),
+        ("2", "5", ["date"]),
+        ("9", "", ["date", "amount", "unknown customer"]),
+        ("9", "", ["date", "amount", "unknown customer"]),
+        ("9", "10", ["unknown customer"]),
+        ("None", "1,000", ["customer", "date", "amount"]),
+        ("None", "5", ["customer"]),
+    ]
+
+
+def test_rows_of_a_frequent_key_meet_in_no_single_task(spark):
+    rows = spark.range(3000).select(F.when(F.col("id") % 3 > 0, 7).otherwise(F.col("id")).alias("k"), "id")
+    names = spark.range(3000).select(F.col("id").alias("k"), F.concat(F.lit("n"), "id").alias("name"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    spark.conf.set("spark.sql.adaptive.enabled", False)
+    try:
+        placed = join_split(rows, names, "k").withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", True)
+    assert len(placed) == 3000 and all(r.name == f"n{r.k}" for r in placed)
+    hot = Counter(r.task for r in placed if r.k == 7)
+    assert sum(hot.values()) == 2000 and max(hot.values()) < 600
+
+
 def test_behaviour_features(clean, customers):
     f = by_id(behaviour_features(clean))
     c1 = f[1]

@@ -12,6 +12,7 @@ CASES = {
     "load_customers": (preparation.load_customers, preparation.LOAD_CUSTOMERS_SQL),
     "clean_transactions": (preparation.clean_transactions, preparation.CLEAN_TRANSACTIONS_SQL),
     "enrich_transactions": (preparation.enrich_transactions, preparation.ENRICH_TRANSACTIONS_SQL),
+    "rejected_transactions": (preparation.rejected_transactions, preparation.REJECTED_TRANSACTIONS_SQL),
     "dashboard_slice": (preparation.dashboard_slice, preparation.DASHBOARD_SLICE_SQL),
     "prepare_datasets": (preparation.prepare_datasets, preparation.PREPARE_DATASETS_SQL),
     "load_prepared": (preparation.load_prepared, preparation.LOAD_PREPARED_SQL),
