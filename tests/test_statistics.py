@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import distributions as d
+from ledgerlens.functions.pvalues import normal_quantile
 from ledgerlens.operators import inference as inf
 from ledgerlens.operators.ranks import interpolated_quantiles, ranked_values, value_counts
 
@@ -243,3 +245,41 @@ def test_normality_scores_of_published_examples(spark):
     assert out["range"].kurtosis_score == pytest.approx(-1.7058104152122062)
     assert out["eight"].skewness_score == pytest.approx(0.44626385374196975)
     assert out["range"].passes and out["few"].p_value is None and not out["few"].passes and not out["flat"].passes
+
+
+def test_normal_quantile_matches_the_standard_library(spark):
+    ps = [1e-300, 1e-30, 1e-9, 0.001, 0.02, 0.0749, 0.0751, 0.3, 0.5, 0.61, 0.925, 0.9999, 1 - 1e-12]
+    df = spark.createDataFrame([(p,) for p in [*ps, 0.0, 1.0, None]], "p double").withColumn("z", normal_quantile(F.col("p")))
+    found = {r.p: r.z for r in df.collect()}
+    for p in ps:
+        assert found[p] == pytest.approx(NormalDist().inv_cdf(p), rel=1e-12, abs=1e-15)
+    assert found[0.0] is None and found[1.0] is None and found[None] is None
+
+
+def test_residual_quantile_points(spark):
+    sample = [4.0, -1.0, 0.0, 2.0, 0.0]  # quartiles 0 and 2, with a tie
+    got = inf.residual_qq(spark.createDataFrame([(v,) for v in sample], "residual double")).orderBy("i").collect()
+    z = [NormalDist().inv_cdf((i - 0.375) / 5.25) for i in range(1, 6)]
+    z75 = NormalDist().inv_cdf(0.75)
+    assert [(r.i, r["sample"]) for r in got] == list(enumerate(sorted(sample), 1))
+    assert [r.theoretical for r in got] == pytest.approx(z)
+    assert [r.line for r in got] == pytest.approx([1 + v / z75 for v in z])
+
+
+def test_bartlett_and_pairwise_welch_values(spark, groups):
+    summary = inf.group_summary(groups, "grp", "v")
+    by = {g: v.to_numpy() for g, v in _pdf(groups).groupby("grp")["v"] if len(v) >= 3}
+    n = np.array([len(v) for v in by.values()])
+    var = np.array([v.var(ddof=1) for v in by.values()])
+    rest, k = n.sum() - len(n), len(n)
+    expected = (rest * np.log(((n - 1) * var).sum() / rest) - ((n - 1) * np.log(var)).sum()) / (
+        1 + ((1 / (n - 1)).sum() - 1 / rest) / (3 * (k - 1))
+    )
+    assert inf.bartlett_test(summary).first().statistic == pytest.approx(expected)
+    pairs = inf.pairwise_welch(summary, "grp").collect()
+    assert len(pairs) == k * (k - 1) // 2
+    for r in pairs:
+        x, y = by[r.group1], by[r.group2]
+        a, b = x.var(ddof=1) / len(x), y.var(ddof=1) / len(y)
+        assert r.t_stat == pytest.approx((x.mean() - y.mean()) / np.sqrt(a + b))
+        assert r.df == pytest.approx((a + b) ** 2 / (a**2 / (len(x) - 1) + b**2 / (len(y) - 1)))
