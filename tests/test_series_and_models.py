@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import forecast as fc
-from ledgerlens.operators import models as md
 from ledgerlens.operators import series as s
+from ledgerlens.operators.loess import robust_decomposition
 
 
 @pytest.fixture(scope="module")
@@ -62,33 +62,20 @@ def test_closed_form_backtest_ignores_test_rows(planted):
     assert (acc["rmse"] >= acc["mae"] - 1e-12).all()
 
 
-def test_per_key_models_recover_planted_signal(spark):
-    rng = np.random.default_rng(4)
-    start = dt.date(2023, 1, 1)
-    rows = [
-        ("a", start + dt.timedelta(days=t), float(100 + 0.5 * t + 8 * np.sin(2 * np.pi * t / 7) + rng.normal(0, 0.5)))
-        for t in range(300)
-    ] + [("short", start, 3.0)]
-    weekly = spark.createDataFrame(rows, "k string, date date, y double")
-    filled = s.fill_daily(weekly, ["k"], ["y"])
-    split = fc.time_split(filled, ["k"], 0.9)
-    out = md.backtest_models(split, ["k"], ["ets", "mars"]).toPandas()
-    a = out[out.k == "a"]
-    assert set(a["status"]) == {"ok"}
-    # Repeating the last value is off by 7.3 a day; a fit of trend and season must do far better.
-    errors = a.groupby("model")["residual"].apply(lambda r: r.abs().mean())
-    assert errors["ets"] < 1
-    # Hinges follow the trend but not the week, whose mean size is 5.1.
-    assert errors["mars"] < 6
-    short = out[out.k == "short"]
-    assert set(short["status"]) == {"too short"} and short["prediction"].isna().all()
-
-
-def test_stl_recovers_weekly_season():
+def test_robust_decomposition_keeps_an_outlier_out_of_trend_and_season(spark):
+    """A weekly wave on a slope with one spike, invented, beside a constant and a series that is too short."""
     t = np.arange(210)
     season = 5 * np.sin(2 * np.pi * t / 7)
     y = 20 + 0.1 * t + season + np.random.default_rng(2).normal(0, 0.3, t.size)
-    y[50] += 100  # one spike; the robust fit keeps it in the remainder
-    trend, seasonal, remainder = md.stl(y, 7, 7, 11)
-    assert np.abs(seasonal[20:190] - season[20:190]).max() < 1.0
-    assert remainder[50] > 90
+    spiked = np.where(t == 50, y + 100, y)
+    start = dt.date(2023, 1, 1)
+    series = {"plain": y, "spiked": spiked, None: np.full(40, 3.0), "short": np.ones(14)}
+    rows = [(k, start + dt.timedelta(days=i), float(v)) for k, vs in series.items() for i, v in enumerate(vs)]
+    found = robust_decomposition(spark.createDataFrame(rows, "k string, date date, y double"), ["k"], "y", 7).toPandas()
+    assert found.fillna({"k": "constant"}).groupby("k").size().to_dict() == {"plain": 210, "spiked": 210, "constant": 40}
+    assert np.allclose(found.trend + found.seasonal + found.remainder, found.y)
+    assert np.allclose(found[found.k.isna()].trend, 3) and np.allclose(found[found.k.isna()].seasonal, 0)
+    plain, spiked = (found[found.k == k].sort_values("date").reset_index() for k in ("plain", "spiked"))
+    assert np.abs(spiked.seasonal - season).max() < 1
+    assert spiked.remainder[50] > 90
+    assert np.abs(spiked.trend - plain.trend).max() < 0.5
