@@ -5,9 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import shutil
 
+from ledgerlens.operators.cleaning import clean_transactions, enrich_transactions, load_customers
 from ledgerlens.plans import preparation
+from ledgerlens.sources.prepared import OPEN_FILES_SETTING, read_prepared, write_fact
 from ledgerlens.sources.tables import TRANSACTION_LOG_SCHEMA
 
+from .fixtures import raw_customers, raw_log
+
 
 def test_a_date_range_reads_its_months_only(spark, sf001, capsys):
     preparation.dashboard_slice(spark, sf001).explain("formatted")
@@ -26,3 +30,22 @@ def test_stored_tables_are_rebuilt_after_a_new_log_file(spark, sf001, tmp_path):
     new = [(customer, "2024-06-01", "12.50", "Payment", dt.datetime(2024, 6, 2))]
     spark.createDataFrame(new, TRANSACTION_LOG_SCHEMA).write.mode("append").parquet(path)
     assert preparation.load_prepared(spark, str(tmp_path), "fact").count() == before + 1
+
+
+def test_months_are_written_side_by_side(spark, tmp_path):
+    fact = enrich_transactions(clean_transactions(raw_log(spark)), load_customers(raw_customers(spark)))
+    open_files = []
+
+    class Watched:
+        sparkSession = spark
+
+        @property
+        def write(self):
+            open_files.append(int(spark.conf.get(OPEN_FILES_SETTING)))
+            return fact.write
+
+    before = spark.conf.get(OPEN_FILES_SETTING)
+    write_fact(Watched(), str(tmp_path))
+    assert open_files[0] > 1 and spark.conf.get(OPEN_FILES_SETTING) == before
+    stored = read_prepared(spark, str(tmp_path), "fact").select(*fact.columns)
+    assert sorted(map(str, stored.collect())) == sorted(map(str, fact.collect()))
