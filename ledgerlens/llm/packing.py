@@ -10,7 +10,8 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from typing import NamedTuple
+from struct import pack
+from typing import TYPE_CHECKING, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .corpus import stored
-from .memo import WordMemo, kept_by_worker
+from .memo import kept_by_worker
+
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
@@ -26,8 +30,10 @@ END_ID = 0
 #: Weights of tokens, document slots and attention cost in the residual norm.
 WEIGHTS = (1.0, 0.01, 0.01)
 BUCKET_PIECES = 10_000
-#: Letters up to here stay one letter when lower-cased.
+#: Letters up to here stay one letter when lower-cased, and normalizing leaves them as they are.
 LAST_PLAIN_LETTER = "\u00ff"
+#: The vocabulary writes each byte of a text as one visible character: its Latin-1 one, or these for bytes without one.
+BYTE_LETTERS = {byte: 162 + byte for byte in range(0x80, 0xA1)} | {0xAD: 323}
 
 
 class Placement(NamedTuple):
@@ -107,28 +113,42 @@ def plan_sequences(
     return plan
 
 
-@kept_by_worker
-def _word_ids(tokenizer_file: str) -> WordMemo:
-    """Token ids of a word as little-endian 32-bit values; the tokenizer never joins words."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    from tokenizers import Tokenizer
+class _WordIds(dict[bytes, bytes]):
+    """Token ids of each word looked up, as little-endian 32-bit values; the tokenizer never joins words.
 
-    tokenizer = Tokenizer.from_file(tokenizer_file)
+    The tokenizer parts letters from punctuation, so a word and the marks after it are told apart.  Plain
+    letters go straight to its merges, which costs a third of a call that also normalizes and splits.
+    Once full the table starts afresh, so memory stays bounded.
+    """
 
-    def encoded(parts: list[bytes]) -> Iterator[bytes]:
-        for found in tokenizer.encode_batch_fast([p.decode() for p in parts], add_special_tokens=False):
-            yield np.array(found.ids, dtype="<u4").tobytes()
+    def __init__(self, tokenizer: Tokenizer, limit: int = 400_000) -> None:
+        super().__init__()
+        self.encode, self.merge, self.limit = tokenizer.encode_batch_fast, tokenizer.model.tokenize, limit
+
+    def __missing__(self, word: bytes) -> bytes:
+        stem = word.rstrip(b".,")
+        letters = stem.decode().lower()
+        if stem.isalpha() or (letters.isalpha() and max(letters) <= LAST_PLAIN_LETTER):
+            if not letters.isascii():
+                letters = letters.encode().decode("latin-1").translate(BYTE_LETTERS)
+            found, marks = [token.id for token in self.merge(letters)], word[len(stem) :]
+        else:
+            found, marks = self.encode([word.decode()], add_special_tokens=False)[0].ids, b""
+        ids = pack(f"<{len(found)}I", *found)
+        if marks:
+            ids += self[marks]
+        if len(self) >= self.limit:
+            self.clear()
+        self[word] = ids
+        return ids
 
-    parts = WordMemo(encoded)
 
-    def ids(words: list[bytes]) -> list[bytes]:
-        stems = [w.rstrip(b".,") for w in words]
-        # The tokenizer parts letters from punctuation, so a word and the mark after it are told apart.
-        stems = [s if (t := s.decode()).isalpha() and max(t) <= LAST_PLAIN_LETTER else w for s, w in zip(stems, words)]
-        ends = parts.lookup([w[len(s) :] for s, w in zip(stems, words)])
-        return [a + b for a, b in zip(parts.lookup(stems), ends)]
+@kept_by_worker
+def _word_ids(tokenizer_file: str) -> _WordIds:
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    from tokenizers import Tokenizer
 
-    return WordMemo(ids)
+    return _WordIds(Tokenizer.from_file(tokenizer_file))
 
 
 def token_pieces(
@@ -141,7 +161,7 @@ def token_pieces(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = _word_ids(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], tokenizer))
+        ids_of = _word_ids(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], tokenizer)).__getitem__
         end = np.array([END_ID], dtype="<u4").tobytes()
         for batch in batches:
             rows: list[tuple[int, int, int, int]] = []
@@ -149,7 +169,7 @@ def token_pieces(
             for k, text in enumerate(batch.column("text").to_pylist()):
                 raw = (text or "").encode()
                 # The vocabulary is lower-case; only its special strings tell cases apart.
-                found.append(b"".join(memo.lookup((raw if b"<|" in raw else raw.lower()).split())) + end)
+                found.append(b"".join(map(ids_of, (raw if b"<|" in raw else raw.lower()).split())) + end)
                 n = len(found[-1]) // 4
                 rows += [(k, piece, start, min(tokens, n - start)) for piece, start in enumerate(range(0, n, tokens))]
             columns = np.array(rows, dtype=np.int64).reshape(-1, 4).T

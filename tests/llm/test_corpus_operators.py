@@ -18,7 +18,7 @@ from ledgerlens.llm.license_match import match_licenses
 from ledgerlens.llm.license_texts import LICENSE_TEXTS
 from ledgerlens.llm.line_dedup import remove_repeated_units, repeated_units
 from ledgerlens.llm.line_quality import clean_documents, judge_documents
-from ledgerlens.llm.packing import pack_documents, plan_sequences
+from ledgerlens.llm.packing import _WordIds, pack_documents, plan_sequences
 from ledgerlens.llm.personal_data import base_spans, find_personal_data, redact_documents, span_text
 from ledgerlens.llm.queries import piece_digests, repeated_passages
 from ledgerlens.llm.simhash import keep_one_per_group, linked_fingerprints, near_duplicates
@@ -255,6 +255,23 @@ def test_packing(documents, nothing, texts):
     assert pack_documents(nothing).count() == 0
 
 
+@needs_tokenizers
+def test_plain_words_need_only_the_merges():
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    plain = [f"ab{chr(c)}c" for c in range(0xAA, 0x100) if chr(c).isalpha()] + ["Word", "naïve,", "straße..", "Élan.,"]
+    others = ["x1", "don't", "œuvre", "Ωmega", "e\u0301t", ",a", "<|endoftext|>", "漢字"]
+    table, whole = _WordIds(tokenizer, limit=20), []
+    encode = table.encode
+    table.encode = lambda texts, **options: whole.extend(texts) or encode(texts, **options)
+    for word in plain + others + plain:
+        expected = np.array(tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        assert table[word.encode()] == expected, word
+        assert len(table) <= 20
+    assert set(whole) == {*others, ",", "..", ".,"}
+
+
 @needs_tokenizers
 def test_token_counts(documents, texts):
     from sentencepiece import SentencePieceProcessor
