@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from string import punctuation
 from struct import pack
 from typing import TYPE_CHECKING, NamedTuple
 
@@ -34,6 +35,8 @@ BUCKET_PIECES = 10_000
 LAST_PLAIN_LETTER = "\u00ff"
 #: The vocabulary writes each byte of a text as one visible character: its Latin-1 one, or these for bytes without one.
 BYTE_LETTERS = {byte: 162 + byte for byte in range(0x80, 0xA1)} | {0xAD: 323}
+#: Marks that may follow a word.
+MARKS = punctuation.encode()
 
 
 class Placement(NamedTuple):
@@ -116,8 +119,9 @@ def plan_sequences(
 class _WordIds(dict[bytes, bytes]):
     """Token ids of each word looked up, as little-endian 32-bit values; the tokenizer never joins words.
 
-    The tokenizer parts letters from punctuation, so a word and the marks after it are told apart.  Plain
-    letters go straight to its merges, which costs a third of a call that also normalizes and splits.
+    The tokenizer parts letters from punctuation, so a word with marks after it takes the ids of both, and
+    each word is merged once whatever follows it.  Plain letters go straight to the merges, which costs a third
+    of a call that also normalizes and splits.
     Once full the table starts afresh, so memory stays bounded.
     """
 
@@ -126,17 +130,18 @@ class _WordIds(dict[bytes, bytes]):
         self.encode, self.merge, self.limit = tokenizer.encode_batch_fast, tokenizer.model.tokenize, limit
 
     def __missing__(self, word: bytes) -> bytes:
-        stem = word.rstrip(b".,")
+        stem = word.rstrip(MARKS)
         letters = stem.decode().lower()
-        if stem.isalpha() or (letters.isalpha() and max(letters) <= LAST_PLAIN_LETTER):
+        if not (stem.isalpha() or (letters.isalpha() and max(letters) <= LAST_PLAIN_LETTER)):
+            found = self.encode([word.decode()], add_special_tokens=False)[0].ids
+            ids = pack(f"<{len(found)}I", *found)
+        elif len(stem) < len(word):
+            ids = self[stem] + self[word[len(stem) :]]
+        else:
             if not letters.isascii():
                 letters = letters.encode().decode("latin-1").translate(BYTE_LETTERS)
-            found, marks = [token.id for token in self.merge(letters)], word[len(stem) :]
-        else:
-            found, marks = self.encode([word.decode()], add_special_tokens=False)[0].ids, b""
-        ids = pack(f"<{len(found)}I", *found)
-        if marks:
-            ids += self[marks]
+            found = [token.id for token in self.merge(letters)]
+            ids = pack(f"<{len(found)}I", *found)
         if len(self) >= self.limit:
             self.clear()
         self[word] = ids

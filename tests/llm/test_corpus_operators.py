@@ -272,6 +272,21 @@ def test_plain_words_need_only_the_merges():
     assert set(whole) == {*others, ",", "..", ".,"}
 
 
+@needs_tokenizers
+def test_a_word_is_merged_once_whatever_marks_follow():
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    words, merged, encoded = _WordIds(tokenizer), [], []
+    merge, encode = words.merge, words.encode
+    words.merge = lambda letters: merged.append(letters) or merge(letters)
+    words.encode = lambda texts, **options: encoded.extend(texts) or encode(texts, **options)
+    for word in ("ledger", "ledger,", "ledger!!", "ledger'", "ledger?\"", "ledger", "s\u00ed)", "s\u00ed", "it's,", "<|x|>"):
+        assert words[word.encode()] == np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes(), word
+    assert len(merged) == 2
+    assert encoded == [",", "!!", "'", "?\"", ")", "it's,", "<|x|>"]
+
+
 @needs_tokenizers
 def test_token_counts(documents, texts):
     from sentencepiece import SentencePieceProcessor
